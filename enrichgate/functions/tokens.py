@@ -22,7 +22,7 @@ from __future__ import annotations
 import base64
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_SIZE = 64
@@ -66,10 +66,19 @@ def base64url_decode(seg: Column) -> Column:
     return F.when(is_base64url_segment(seg), F.try_to_binary(padded, F.lit("base64")))
 
 
+def parse_json_bytes(data: Column) -> Column:
+    """Variant of binary UTF-8 JSON, or null when the bytes are not UTF-8 JSON."""
+    return F.try_parse_json(F.call_function("try_validate_utf8", data.cast("string")))
+
+
+def only_objects(v: Column) -> Column:
+    """The variant when it holds a JSON object, else null."""
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+
+
 def json_object_of(data: Column) -> Column:
     """Variant of binary UTF-8 JSON holding an object, else null."""
-    parsed = F.try_parse_json(F.call_function("try_validate_utf8", data.cast("string")))
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    return only_objects(parse_json_bytes(data))
 
 
 def claim(v: Column, name: str) -> Column:
@@ -87,13 +96,13 @@ def is_numeric_type(t: Column) -> Column:
 
 
 def epoch_second(ts: Column) -> Column:
-    """Whole seconds since 1970-01-01 of a UTC wall-clock timestamp, rounded down.
+    """Whole seconds since 1970-01-01 of a UTC wall-clock timestamp (rounded down, times after 1970).
 
-    A difference from the epoch, so the session time zone plays no part.
+    A ``timestamp_ntz`` difference taken as an interval of seconds, so the
+    session time zone plays no part.
     """
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    micros = F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    since = ts.cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return since.cast("interval second").cast("bigint")
 
 
 def header_segment() -> str:
@@ -107,69 +116,112 @@ def sign_token(sub: Column, exp: Column, key: str | bytes) -> Column:
     return F.concat(signing_input, F.lit("."), base64url_encode(hmac_sha256(signing_input, key)))
 
 
-def token_checks(token: Column, at_second: Column, key: str | bytes) -> dict[str, Column]:
-    """Columns describing one token, checked as of ``at_second`` (epoch seconds).
+def with_token_checks(df: DataFrame, token_col: str, at_col: str, key: str | bytes, prefix: str = "tok_") -> DataFrame:
+    """Add token check columns to ``df``, checked as of ``at_col`` (epoch seconds).
+
+    Added columns (with ``prefix``): boolean checks ``signed`` (three
+    base64url segments, JSON object header with alg HS256, correct
+    signature, JSON object payload), ``nbf_ok``, ``exp_ok``, ``exp_numeric``,
+    ``aud_ok``, ``sub_ok``; values ``sub`` (string subject or null),
+    ``exp`` (bigint or null) and ``exp_value`` (double); and ``reason``,
+    null when every check passes, else the first failing one.  The
+    subject's directory lookup is left to the caller.
 
-    Returns boolean checks ``signed`` (three base64url segments, JSON object
-    header with alg HS256, correct signature, JSON object payload),
-    ``nbf_ok``, ``exp_ok``, ``exp_numeric``, ``aud_ok`` and ``sub_ok``; the
-    values ``sub`` (string subject or null) and ``exp`` (bigint or null); and
-    ``reason``, null when every check passes, else the first failing one.
-    The subject's directory lookup is left to the caller.
+    The work is staged in separate projections so that each segment is
+    decoded and parsed once per row, not once per claim.
     """
+    p = prefix
+    token = F.col(token_col)
     parts = F.split(token, r"\.", -1)
-    seg0, seg1, seg2 = (F.get(parts, i) for i in range(3))
-    three = F.coalesce(F.size(parts) == 3, F.lit(False))
-    encoded = is_base64url_segment(seg0) & is_base64url_segment(seg1) & is_base64url_segment(seg2)
-    header = json_object_of(base64url_decode(seg0))
-    payload = json_object_of(base64url_decode(seg1))
-    signature = base64url_decode(seg2)
-    expected = hmac_sha256(F.concat(seg0, F.lit("."), seg1), key)
-    alg_type = claim_type(header, "alg")
-    alg = F.try_variant_get(header, "$.alg", "string")
-    sub_type = claim_type(payload, "sub")
-    exp_type = claim_type(payload, "exp")
-    nbf_type = claim_type(payload, "nbf")
-    exp_value = F.try_variant_get(payload, "$.exp", "double")
-    nbf_value = F.try_variant_get(payload, "$.nbf", "double")
+    staged = df.withColumns(
+        {
+            f"{p}three": F.coalesce(F.size(parts) == 3, F.lit(False)),
+            f"{p}s0": F.get(parts, 0),
+            f"{p}s1": F.get(parts, 1),
+            f"{p}s2": F.get(parts, 2),
+        }
+    )
+    s0, s1, s2 = F.col(f"{p}s0"), F.col(f"{p}s1"), F.col(f"{p}s2")
+    staged = staged.withColumns(
+        {
+            f"{p}encoded": F.coalesce(
+                is_base64url_segment(s0) & is_base64url_segment(s1) & is_base64url_segment(s2), F.lit(False)
+            ),
+            f"{p}header_json": parse_json_bytes(base64url_decode(s0)),
+            f"{p}payload_json": parse_json_bytes(base64url_decode(s1)),
+            f"{p}sig_ok": F.coalesce(
+                base64url_decode(s2) == hmac_sha256(F.concat(s0, F.lit("."), s1), key), F.lit(False)
+            ),
+        }
+    )
+    staged = staged.withColumns(
+        {
+            f"{p}header": only_objects(F.col(f"{p}header_json")),
+            f"{p}payload": only_objects(F.col(f"{p}payload_json")),
+        }
+    )
+    header, payload = F.col(f"{p}header"), F.col(f"{p}payload")
+    staged = staged.withColumns(
+        {
+            f"{p}alg_type": claim_type(header, "alg"),
+            f"{p}alg": F.try_variant_get(header, "$.alg", "string"),
+            f"{p}sub_type": claim_type(payload, "sub"),
+            f"{p}exp_type": claim_type(payload, "exp"),
+            f"{p}nbf_type": claim_type(payload, "nbf"),
+            f"{p}aud_present": claim(payload, "aud").isNotNull(),
+            f"{p}exp_value": F.try_variant_get(payload, "$.exp", "double"),
+            f"{p}nbf_value": F.try_variant_get(payload, "$.nbf", "double"),
+            f"{p}sub_text": F.try_variant_get(payload, "$.sub", "string"),
+            f"{p}exp_long": F.try_variant_get(payload, "$.exp", "bigint"),
+        }
+    )
 
     def ok(c: Column) -> Column:
         return F.coalesce(c, F.lit(False))
 
+    def c(name: str) -> Column:
+        return F.col(f"{p}{name}")
+
+    at = F.col(at_col)
+    staged = staged.withColumns(
+        {
+            f"{p}alg_ok": ok((c("alg_type") == "STRING") & (c("alg") == "HS256")),
+            f"{p}nbf_ok": c("nbf_type").isNull() | ok(is_numeric_type(c("nbf_type")) & (c("nbf_value") <= at)),
+            f"{p}exp_numeric": ok(is_numeric_type(c("exp_type"))),
+            f"{p}aud_ok": ~c("aud_present"),
+            f"{p}sub_ok": ok(c("sub_type") == "STRING"),
+        }
+    )
+    staged = staged.withColumns(
+        {
+            f"{p}signed": c("three") & c("encoded") & header.isNotNull() & c("alg_ok") & c("sig_ok")
+            & payload.isNotNull(),
+            f"{p}exp_ok": c("exp_type").isNull() | (c("exp_numeric") & ok(c("exp_value") >= at)),
+            f"{p}sub": F.when(c("sub_ok"), c("sub_text")),
+            f"{p}exp": F.when(c("exp_numeric"), c("exp_long")),
+        }
+    )
     missing = token.isNull() | (token == F.lit(""))
-    alg_ok = ok((alg_type == "STRING") & (alg == "HS256"))
-    sig_ok = ok(signature == expected)
-    signed = ok(three & encoded) & header.isNotNull() & alg_ok & sig_ok & payload.isNotNull()
-    nbf_ok = nbf_type.isNull() | ok(is_numeric_type(nbf_type) & (nbf_value <= at_second))
-    exp_numeric = ok(is_numeric_type(exp_type))
-    exp_ok = exp_type.isNull() | (exp_numeric & ok(exp_value >= at_second))
-    aud_ok = claim(payload, "aud").isNull()
-    sub_ok = ok(sub_type == "STRING")
     reason = (
         F.when(missing, "missing_token")
-        .when(~three, "malformed")
-        .when(~ok(encoded), "bad_encoding")
+        .when(~c("three"), "malformed")
+        .when(~c("encoded"), "bad_encoding")
         .when(header.isNull(), "bad_header")
-        .when(~alg_ok, "bad_alg")
-        .when(~sig_ok, "bad_signature")
+        .when(~c("alg_ok"), "bad_alg")
+        .when(~c("sig_ok"), "bad_signature")
         .when(payload.isNull(), "bad_payload")
-        .when(~sub_ok, "bad_subject")
-        .when(~aud_ok, "audience")
-        .when(~nbf_ok, "not_yet_valid")
-        .when(~exp_ok, "expired")
+        .when(~c("sub_ok"), "bad_subject")
+        .when(~c("aud_ok"), "audience")
+        .when(~c("nbf_ok"), "not_yet_valid")
+        .when(~c("exp_ok"), "expired")
     )
-    return {
-        "signed": signed,
-        "nbf_ok": nbf_ok,
-        "exp_ok": exp_ok,
-        "exp_numeric": exp_numeric,
-        "aud_ok": aud_ok,
-        "sub_ok": sub_ok,
-        "exp_value": exp_value,
-        "sub": F.when(sub_ok, F.try_variant_get(payload, "$.sub", "string")),
-        "exp": F.when(exp_numeric, F.try_variant_get(payload, "$.exp", "bigint")),
-        "reason": reason,
-    }
+    keep = ["signed", "nbf_ok", "exp_ok", "exp_numeric", "aud_ok", "sub_ok", "sub", "exp", "exp_value"]
+    out = staged.withColumn(f"{p}reason", reason)
+    drop = [f"{p}{n}" for n in (
+        "three", "s0", "s1", "s2", "encoded", "header_json", "payload_json", "header", "payload", "sig_ok", "alg_type", "alg", "sub_type",
+        "exp_type", "nbf_type", "aud_present", "nbf_value", "sub_text", "exp_long", "alg_ok",
+    ) if n not in keep]
+    return out.drop(*drop)
 
 
 def claimed_subject(token: Column) -> Column:

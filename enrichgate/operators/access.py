@@ -24,6 +24,8 @@ from enrichgate.operators.joins import skew_safe_left_join
 PUBLIC_OPERATIONS = ("read_user", "read_item")
 AUTHENTICATED_ONLY = ("read_me",)
 MAX_GRANTS = 100_000
+# Share of log rows sampled to find hot callers.
+PROBE_FRACTION = 0.02
 
 
 def distinct_requests(log: DataFrame, key: str = "request_id") -> DataFrame:
@@ -48,25 +50,35 @@ def audit_tokens(
     names the first failing check.  ``user_columns`` of the directory are
     added for authenticated rows (null otherwise).
     """
-    at = tokens.epoch_second(F.col(ts_col))
-    checks = tokens.token_checks(F.col(token_col), at, key)
+    staged = tokens.with_token_checks(
+        log.withColumn("__at", tokens.epoch_second(F.col(ts_col))), token_col, "__at", key
+    )
     # A token that passes every check but has expired: kept for expiry reports.
-    expired = checks["signed"] & checks["sub_ok"] & checks["aud_ok"] & checks["exp_numeric"] & (
-        checks["exp_value"] < at
+    expired = (
+        F.col("tok_signed") & F.col("tok_sub_ok") & F.col("tok_aud_ok") & F.col("tok_exp_numeric")
+        & (F.col("tok_exp_value") < F.col("__at"))
     )
-    checked = log.withColumns(
+    checked = staged.withColumns(
         {
-            "sub": checks["sub"],
-            "exp": checks["exp"],
-            "reason": checks["reason"],
+            "sub": F.col("tok_sub"),
+            "exp": F.col("tok_exp"),
+            "reason": F.col("tok_reason"),
             "__expired_only": expired,
-            "seconds_late": F.when(expired, at - F.col("exp")),
+            "seconds_late": F.when(expired, F.col("__at") - F.col("tok_exp")),
         }
-    )
+    ).drop(*[c for c in staged.columns if c.startswith("tok_")], "__at")
     directory = users.select(
         F.col("username").alias("sub"), *user_columns, F.lit(True).alias("__known")
     )
-    joined = skew_safe_left_join(checked, directory, ["sub"], hot_key_rows=hot_key_rows)
+    # Hot callers are found on a small sample of the raw log, so the token
+    # checks run on the whole log only once.
+    sample = log.sample(fraction=PROBE_FRACTION, seed=17)
+    probe = tokens.with_token_checks(
+        sample.withColumn("__at", tokens.epoch_second(F.col(ts_col))), token_col, "__at", key
+    ).select(F.col("tok_sub").alias("sub"))
+    joined = skew_safe_left_join(
+        checked, directory, ["sub"], hot_key_rows=hot_key_rows, probe=probe, probe_fraction=PROBE_FRACTION
+    )
     reason = F.coalesce(F.col("reason"), F.when(F.col("__known").isNull(), F.lit("unknown_user")))
     ok = reason.isNull()
     joined = joined.withColumn(

@@ -29,17 +29,20 @@ def hot_keys(
     min_rows: int,
     rows_per_salt: int,
     max_keys: int = 1000,
+    fraction: float = 1.0,
 ) -> DataFrame | None:
     """Keys with at least ``min_rows`` rows, with a salt count for each.
 
-    The result holds at most ``max_keys`` rows (the heaviest), so it is safe
-    to broadcast.  Returns None when no key is hot.
+    ``df`` may be a sample holding ``fraction`` of the rows; counts are then
+    scaled up.  The result holds at most ``max_keys`` rows (the heaviest), so
+    it is safe to broadcast.  Returns None when no key is hot.
     """
+    scale = 1.0 / fraction
     counts = (
         df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") >= min_rows)
+        .where(F.col("__n") * F.lit(scale) >= F.lit(min_rows))
         .orderBy(F.col("__n").desc())
         .limit(max_keys)
     )
@@ -48,7 +51,7 @@ def hot_keys(
         return None
     spark = df.sparkSession
     schema = df.select(*keys).schema
-    data = [tuple(r[k] for k in keys) + (max(1, -(-r["__n"] // rows_per_salt)),) for r in rows]
+    data = [tuple(r[k] for k in keys) + (max(1, int(-(-r["__n"] * scale // rows_per_salt))),) for r in rows]
     full = T.StructType(list(schema.fields) + [T.StructField(N_SALTS, T.LongType(), False)])
     return spark.createDataFrame(data, full)
 
@@ -61,14 +64,25 @@ def skew_safe_left_join(
     hot_key_rows: int = 200_000,
     rows_per_salt: int = 100_000,
     max_hot_keys: int = 1000,
+    probe: DataFrame | None = None,
+    probe_fraction: float = 1.0,
 ) -> DataFrame:
     """``left.join(right, keys, "left")`` with hot left keys spread over several tasks.
 
-    Null keys never match, as in SQL.  Output columns: left columns, then
-    right columns other than ``keys``.
+    Hot keys are counted on ``probe`` (by default ``left`` itself); pass a
+    cheap sample holding ``probe_fraction`` of the left rows when computing
+    the keys is costly.  Null keys never match, as in SQL.  Output columns:
+    left columns, then right columns other than ``keys``.
     """
     keys = list(keys)
-    hot = hot_keys(left, keys, min_rows=hot_key_rows, rows_per_salt=rows_per_salt, max_keys=max_hot_keys)
+    hot = hot_keys(
+        probe if probe is not None else left,
+        keys,
+        min_rows=hot_key_rows,
+        rows_per_salt=rows_per_salt,
+        max_keys=max_hot_keys,
+        fraction=probe_fraction if probe is not None else 1.0,
+    )
     if hot is None:
         return left.join(right, keys, "left")
     hot_b = F.broadcast(hot)

@@ -223,3 +223,209 @@ def account_lookup_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
     cols = [c for c in ACCOUNT_COLUMNS if c not in ("server", "login")]
     return joined.withColumn("status", status).select("request_id", "alias", "server", "login", *cols, "status")
+
+
+# Reference SQL (DuckDB) for the access jobs, used by the tests.  The audit
+# CTE decodes and checks every distinct request's token independently of
+# the Spark expressions: base64url segments, JSON header and payload, the
+# HMAC-SHA256 signature as nested sha256 calls, and the claim rules.
+def _pads(key: str) -> tuple[str, str]:
+    raw = key.encode().ljust(64, b"\x00")
+    return bytes(b ^ 0x36 for b in raw).hex(), bytes(b ^ 0x5C for b in raw).hex()
+
+
+def _b64(seg: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({seg}, '[A-Za-z0-9_-]*') AND length({seg}) % 4 <> 1 "
+        f"THEN TRY(from_base64(replace(replace({seg}, '-', '+'), '_', '/') "
+        f"|| repeat('=', (4 - length({seg}) % 4) % 4))) END"
+    )
+
+
+def _obj(seg: str) -> str:
+    text = f"TRY(decode({_b64(seg)}))"
+    return f"CASE WHEN json_valid({text}) AND json_type({text}) = 'OBJECT' THEN {text} END"
+
+
+_IPAD, _OPAD = _pads(DEFAULT_SIGNING_KEY)
+_NUMERIC = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+AUDITED_REQUESTS_SQL = f"""
+d AS (SELECT * FROM access_log QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+t AS (
+  SELECT d.*, string_split(token, '.') AS parts, epoch_us(ts) // 1000000 AS at_s FROM d),
+s AS (
+  SELECT t.*, parts[1] AS s0, parts[2] AS s1, parts[3] AS s2,
+         coalesce(len(parts) = 3, false) AS three FROM t),
+j AS (
+  SELECT s.*, {_obj('s0')} AS h, {_obj('s1')} AS p, {_b64('s2')} AS sig,
+         unhex(sha256(unhex('{_OPAD}') || unhex(sha256(unhex('{_IPAD}') || encode(s0 || '.' || s1))))) AS mac
+  FROM s),
+c AS (
+  SELECT j.*,
+    three AND h IS NOT NULL AND p IS NOT NULL
+      AND coalesce(json_type(h, '$.alg') = 'VARCHAR' AND json_extract_string(h, '$.alg') = 'HS256', false)
+      AND coalesce(sig = mac, false)
+      AND coalesce(json_type(p, '$.sub') = 'VARCHAR', false)
+      AND json_extract(p, '$.aud') IS NULL
+      AND (json_type(p, '$.nbf') IS NULL OR coalesce(json_type(p, '$.nbf') IN {_NUMERIC}
+           AND CAST(json_extract(p, '$.nbf') AS DOUBLE) <= at_s, false)) AS claims_ok,
+    json_type(p, '$.exp') IS NULL
+      OR coalesce(json_type(p, '$.exp') IN {_NUMERIC} AND CAST(json_extract(p, '$.exp') AS DOUBLE) >= at_s, false)
+      AS exp_ok,
+    CASE WHEN coalesce(json_type(p, '$.sub') = 'VARCHAR', false) THEN json_extract_string(p, '$.sub') END AS sub,
+    CASE WHEN json_type(p, '$.exp') IN {_NUMERIC} THEN CAST(json_extract(p, '$.exp') AS BIGINT) END AS exp,
+    CASE WHEN token IS NULL OR token = '' THEN 'missing_token'
+         WHEN NOT three THEN 'malformed'
+         WHEN NOT (regexp_full_match(s0, '[A-Za-z0-9_-]*') AND length(s0) % 4 <> 1
+                   AND regexp_full_match(s1, '[A-Za-z0-9_-]*') AND length(s1) % 4 <> 1
+                   AND regexp_full_match(s2, '[A-Za-z0-9_-]*') AND length(s2) % 4 <> 1) THEN 'bad_encoding'
+         WHEN h IS NULL THEN 'bad_header'
+         WHEN NOT coalesce(json_type(h, '$.alg') = 'VARCHAR' AND json_extract_string(h, '$.alg') = 'HS256', false)
+              THEN 'bad_alg'
+         WHEN NOT coalesce(sig = mac, false) THEN 'bad_signature'
+         WHEN p IS NULL THEN 'bad_payload'
+         WHEN NOT coalesce(json_type(p, '$.sub') = 'VARCHAR', false) THEN 'bad_subject'
+         WHEN json_extract(p, '$.aud') IS NOT NULL THEN 'audience'
+         WHEN NOT (json_type(p, '$.nbf') IS NULL OR coalesce(json_type(p, '$.nbf') IN {_NUMERIC}
+                   AND CAST(json_extract(p, '$.nbf') AS DOUBLE) <= at_s, false)) THEN 'not_yet_valid'
+         WHEN NOT (json_type(p, '$.exp') IS NULL OR coalesce(json_type(p, '$.exp') IN {_NUMERIC}
+                   AND CAST(json_extract(p, '$.exp') AS DOUBLE) >= at_s, false)) THEN 'expired'
+    END AS check_reason
+  FROM j),
+a AS (
+  SELECT c.*, u.username AS known, u.permissions AS u_permissions, u.disabled AS u_disabled,
+         u.email AS u_email,
+         claims_ok AND exp_ok AND u.username IS NOT NULL AS authed
+  FROM c LEFT JOIN users u ON u.username = c.sub),
+r AS (
+  SELECT a.*,
+    CASE WHEN operation IN ('read_user', 'read_item') THEN 'ok'
+         WHEN NOT authed THEN 'unauthenticated'
+         WHEN operation = 'read_me' THEN 'ok'
+         WHEN EXISTS (SELECT 1 FROM role_grants g WHERE g.operation = a.operation
+                      AND g.permissions = a.u_permissions) THEN 'ok'
+         ELSE 'forbidden' END AS decision
+  FROM a)
+"""
+
+TOKEN_AUDIT_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL}
+SELECT request_id, ts, operation, CASE WHEN authed THEN sub END AS username,
+       CASE WHEN authed THEN 'ok' ELSE 'unauthenticated' END AS status,
+       coalesce(check_reason, CASE WHEN known IS NULL THEN 'unknown_user' END) AS reason
+FROM r
+"""
+
+ACCESS_DECISIONS_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL}
+SELECT request_id, ts, operation, CASE WHEN authed THEN sub END AS username,
+       CASE WHEN authed THEN u_permissions END AS permissions,
+       CASE WHEN authed THEN u_disabled END AS disabled, decision AS status
+FROM r
+"""
+
+CURRENT_USER_VIEW_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL}
+SELECT request_id, CASE WHEN authed THEN sub END AS username, CASE WHEN authed THEN u_email END AS email,
+       CASE WHEN authed THEN u_disabled END AS disabled, CASE WHEN authed THEN u_permissions END AS permissions,
+       CASE WHEN authed THEN 'ok' ELSE 'unauthenticated' END AS status
+FROM r WHERE operation = 'read_me'
+"""
+
+EXPIRED_TOKEN_USE_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL}
+SELECT request_id, sub AS username, operation, at_s - exp AS seconds_late
+FROM r
+WHERE three AND h IS NOT NULL AND p IS NOT NULL
+  AND json_extract_string(h, '$.alg') = 'HS256' AND json_type(h, '$.alg') = 'VARCHAR'
+  AND sig = mac AND json_type(p, '$.sub') = 'VARCHAR' AND known IS NOT NULL
+  AND json_extract(p, '$.aud') IS NULL
+  AND json_type(p, '$.exp') IN {_NUMERIC} AND CAST(json_extract(p, '$.exp') AS DOUBLE) < at_s
+"""
+
+UNKNOWN_SUBJECTS_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL}
+SELECT sub, count(*) AS n_requests, max(ts) AS last_ts
+FROM r WHERE claims_ok AND exp_ok AND known IS NULL GROUP BY sub
+"""
+
+TOKEN_SESSIONS_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL}
+SELECT token, any_value(sub) AS username, count(*) AS n_requests, min(ts) AS first_ts,
+       max(ts) AS last_ts, any_value(exp) AS exp
+FROM r WHERE authed GROUP BY token
+"""
+
+FORBIDDEN_CALLERS_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL}
+SELECT sub AS username, count(*) FILTER (WHERE decision = 'forbidden') AS n_forbidden,
+       count(*) AS n_authenticated,
+       list_sort(list_distinct(list(operation) FILTER (WHERE decision = 'forbidden'))) AS operations
+FROM r WHERE authed GROUP BY sub HAVING count(*) FILTER (WHERE decision = 'forbidden') > 0
+"""
+
+DISABLED_USER_ACTIVITY_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL}
+SELECT sub AS username, count(*) AS n_ok, min(ts) AS first_ts, max(ts) AS last_ts
+FROM r WHERE authed AND decision = 'ok' AND u_disabled GROUP BY sub
+"""
+
+DECISION_SUMMARY_DAILY_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL}
+SELECT CAST(ts AS DATE) AS day, operation, decision AS status, count(*) AS n_requests
+FROM r GROUP BY ALL
+"""
+
+PRINCIPAL_RESOLVE_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL}
+SELECT request_id, sub AS claimed_sub, u.username, u.email, u.disabled, u.permissions,
+       CASE WHEN u.username IS NOT NULL THEN 'ok' ELSE 'unauthenticated' END AS status
+FROM (SELECT request_id, CASE WHEN json_type(p, '$.sub') = 'VARCHAR' THEN json_extract_string(p, '$.sub') END AS sub
+      FROM r) x
+LEFT JOIN users u ON u.username = x.sub
+"""
+
+_DISTINCT_LOG = "(SELECT * FROM access_log QUALIFY row_number() OVER (PARTITION BY request_id) = 1)"
+
+USER_PROFILE_LOOKUP_SQL = f"""
+SELECT l.request_id, l.target, u.username, u.email, u.disabled, u.permissions,
+       CASE WHEN l.target IS NULL THEN 'invalid' WHEN u.username IS NOT NULL THEN 'ok' ELSE 'not_found' END AS status
+FROM {_DISTINCT_LOG} l LEFT JOIN users u ON u.username = l.target
+WHERE l.operation = 'read_user'
+"""
+
+MISSING_USERNAMES_SQL = f"""
+SELECT target, count(*) AS n_requests FROM {_DISTINCT_LOG} l
+WHERE operation = 'read_user' AND target IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM users u WHERE u.username = l.target)
+GROUP BY target
+"""
+
+IDENTIFIER_VALIDATION_SQL = f"""
+SELECT request_id, target,
+       CASE WHEN target IS NOT NULL AND length(target) BETWEEN 2 AND 50 AND starts_with(target, 'path')
+            THEN 'ok' ELSE 'invalid' END AS status
+FROM {_DISTINCT_LOG} WHERE operation = 'read_item'
+"""
+
+SHARD_ALIAS_DECODE_SQL = f"""
+SELECT l.request_id, l.server AS alias, s.server,
+       CASE WHEN s.server IS NOT NULL THEN 'ok' ELSE 'invalid' END AS status
+FROM {_DISTINCT_LOG} l LEFT JOIN shard_aliases s ON s.alias = l.server
+WHERE l.operation = 'account_lookup'
+"""
+
+ACCOUNT_LOOKUP_BATCH_SQL = f"""
+WITH l AS (
+  SELECT l.request_id, l.server AS alias, s.server,
+         CASE WHEN regexp_full_match(trim(l.target, ' ' || chr(9)), '-?[0-9]+')
+              THEN TRY_CAST(trim(l.target, ' ' || chr(9)) AS BIGINT) END AS login
+  FROM {_DISTINCT_LOG} l LEFT JOIN shard_aliases s ON s.alias = l.server
+  WHERE l.operation = 'account_lookup')
+SELECT l.request_id, l.alias, l.server, l.login, a."group", a.name, a.currency, a.balance, a.equity,
+       a.leverage, a.country, a.regdate,
+       CASE WHEN l.server IS NULL OR l.login IS NULL THEN 'invalid'
+            WHEN a.login IS NOT NULL THEN 'ok' ELSE 'not_found' END AS status
+FROM l LEFT JOIN accounts a ON a.server = l.server AND a.login = l.login
+"""
