@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from enrichgate.session import ship_package
+
 TOTAL = "__total"
 
 
@@ -29,6 +31,7 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], *, share: float = 0.01, ep
     ``epsilon`` of the true share.  One pass over ``df``.
     """
     keys = list(keys)
+    ship_package(df.sparkSession)
     key_schema = df.select(*keys).schema
     out_schema = T.StructType(
         list(key_schema.fields)
