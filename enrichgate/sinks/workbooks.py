@@ -87,16 +87,25 @@ def export_workbooks(
 
 
 def write_files(files: DataFrame, folder: str, *, name_col: str = "file_name", content_col: str = "content") -> int:
-    """Write each row's content as its own file in ``folder`` (a shared mount); returns files written."""
+    """Write each row's content as its own file in ``folder``; returns files written.
+
+    ``folder`` is a path or URI of a shared file system (``file:``, ``hdfs://``,
+    ``s3://``...), opened on the executors through Arrow's file systems.  Each
+    file is written under a temporary name and then renamed, so a retried task
+    never leaves a half-written workbook behind.
+    """
 
     def write(batches):
-        os.makedirs(folder, exist_ok=True)
+        from pyarrow import fs as pafs
+
+        filesystem, root = pafs.FileSystem.from_uri(folder)
+        filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             for name, data in zip(pdf[name_col], pdf[content_col]):
-                tmp = os.path.join(folder, f".{name}.partial")
-                with open(tmp, "wb") as fh:
+                tmp = f"{root}/.{name}.partial"
+                with filesystem.open_output_stream(tmp) as fh:
                     fh.write(bytes(data))
-                os.replace(tmp, os.path.join(folder, name))
+                filesystem.move(tmp, f"{root}/{name}")
             yield pd.DataFrame({"n": [len(pdf)]})
 
     done = files.select(name_col, content_col).mapInPandas(write, "n long").agg(F.sum("n")).collect()
