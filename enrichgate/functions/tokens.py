@@ -109,9 +109,30 @@ def header_segment() -> str:
     return base64.urlsafe_b64encode(TOKEN_HEADER_JSON.encode()).decode().rstrip("=")
 
 
+def ascii_json(text: Column) -> Column:
+    """JSON text with every non-ASCII character written as ``\\uXXXX`` escapes.
+
+    Escapes are UTF-16 code units (surrogate pairs beyond the basic plane),
+    as common JSON encoders write them by default.  Text that is already
+    ASCII is returned as it is, without the per-character work.
+    """
+    units = F.regexp_extract_all(F.hex(F.encode(text, "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1)
+    escaped = F.array_join(
+        F.transform(
+            units,
+            lambda u: F.when(
+                F.conv(u, 16, 10).cast("int") < 128, F.chr(F.conv(u, 16, 10).cast("int"))
+            ).otherwise(F.concat(F.lit("\\u"), F.lower(u))),
+        ),
+        "",
+    )
+    return F.when(text.rlike("[^\\x00-\\x7F]"), escaped).otherwise(text)
+
+
 def sign_token(sub: Column, exp: Column, key: str | bytes) -> Column:
-    """An HS256 token with payload {"sub":...,"exp":...}: keys in that order, no spaces."""
-    payload = base64url_encode(F.to_json(F.struct(sub.alias("sub"), exp.alias("exp"))).cast("binary"))
+    """An HS256 token with payload {"sub":...,"exp":...}: keys in that order, no spaces, ASCII only."""
+    payload_json = ascii_json(F.to_json(F.struct(sub.alias("sub"), exp.alias("exp"))))
+    payload = base64url_encode(payload_json.cast("binary"))
     signing_input = F.concat(F.lit(header_segment()), F.lit("."), payload)
     return F.concat(signing_input, F.lit("."), base64url_encode(hmac_sha256(signing_input, key)))
 

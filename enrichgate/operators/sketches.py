@@ -58,8 +58,11 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], *, share: float = 0.01, ep
 
     summaries = df.select(*keys).mapInPandas(local_summary, out_schema)
     merged = summaries.groupBy(*keys, "__is_total").agg(F.sum("__count").alias("__count"))
-    total = merged.where(F.col("__is_total")).agg(F.sum("__count").alias(TOTAL))
-    candidates = merged.where(~F.col("__is_total")).crossJoin(F.broadcast(total))
+    # The grand total is one row, joined to every candidate on a constant key.
+    total = merged.where(F.col("__is_total")).agg(F.sum("__count").alias(TOTAL)).withColumn("__one", F.lit(1))
+    candidates = (
+        merged.where(~F.col("__is_total")).withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
+    )
     # Lower bound plus half the worst-case undercount centres the estimate.
     est = (F.col("__count") + F.lit(epsilon / 2) * F.col(TOTAL)) / F.col(TOTAL)
     return candidates.select(*keys, est.alias("est_share")).where(
