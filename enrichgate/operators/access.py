@@ -135,19 +135,28 @@ def role_allowed(permissions_col: str, roles: Sequence[str]) -> F.Column:
     return F.coalesce(F.col(permissions_col).isin(list(roles)), F.lit(False))
 
 
-def login_outcomes(attempts: DataFrame, users: DataFrame) -> DataFrame:
+def login_outcomes(
+    attempts: DataFrame, users: DataFrame, *, deduplicate: bool = True, skew_safe: bool = True
+) -> DataFrame:
     """Label each distinct sign-in attempt 'ok' or 'unauthenticated'.
 
     Only attempts that name an existing user with a usable bcrypt hash and
     carry a password reach the (costly) hash check; everything else is
     refused on the JVM side first.  Unknown users and wrong passwords get the
     same status.
+
+    A streaming caller deduplicates with a watermark itself and passes
+    ``deduplicate=False``; it also passes ``skew_safe=False``, since finding
+    hot usernames needs a finished input.
     """
-    distinct = attempts.dropDuplicates(["attempt_id"])
+    distinct = attempts.dropDuplicates(["attempt_id"]) if deduplicate else attempts
     directory = users.select(
         F.col("username"), F.col("hashed_password").alias("__hash"), F.lit(True).alias("__known")
     )
-    joined = skew_safe_left_join(distinct, directory, ["username"])
+    if skew_safe:
+        joined = skew_safe_left_join(distinct, directory, ["username"])
+    else:
+        joined = distinct.join(directory, ["username"], "left")
     candidate = F.col("__known").isNotNull() & F.col("password").isNotNull() & bcrypt.usable_hash(F.col("__hash"))
     # Rows that cannot verify pass a null hash, so Python returns at once for
     # them and only real candidates pay for a bcrypt round.
