@@ -157,6 +157,12 @@ def login_outcomes(
         joined = skew_safe_left_join(distinct, directory, ["username"])
     else:
         joined = distinct.join(directory, ["username"], "left")
+    if not joined.isStreaming:
+        # A hash of the key, not the key itself: the input is already partitioned
+        # by attempt_id, so a repartition on it would be dropped as redundant and
+        # adaptive execution would then merge the small partitions into one task.
+        spread = F.xxhash64(F.col("attempt_id"))
+        joined = joined.repartition(bcrypt.hashing_partitions(joined.sparkSession), spread)
     candidate = F.col("__known").isNotNull() & F.col("password").isNotNull() & bcrypt.usable_hash(F.col("__hash"))
     # Rows that cannot verify pass a null hash, so Python returns at once for
     # them and only real candidates pay for a bcrypt round.
