@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from enrichgate.session import work_folder
+
 WEIGHT = "__weight"
 BLOCK = "__block"
 
@@ -54,6 +56,14 @@ def index_in_order(
     positioned = weighted.withColumn(
         "__start_in_block", F.sum(WEIGHT).over(in_block) - F.col(WEIGHT)
     )
+    # The positioned rows feed the block totals, the join back and both
+    # expansion branches; they are written once as a Parquet table in the
+    # shared work folder, so the input (often a large join) is computed once
+    # and the later stages read a compact columnar copy.
+    spark = positioned.sparkSession
+    staged = work_folder(spark, "ordering")
+    positioned.write.parquet(staged)
+    positioned = spark.read.parquet(staged)
     block_totals = positioned.groupBy(group_col, BLOCK).agg(F.sum(WEIGHT).alias("__block_rows"))
     by_block = Window.partitionBy(group_col).orderBy(BLOCK).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
