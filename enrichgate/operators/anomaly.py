@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrichgate.operators.joins import skew_safe_left_join
+from enrichgate.session import work_folder
 
 # Weights of the sign-in score parts; they sum to one, so the score is in [0, 1].
 SIGNIN_WEIGHTS = {"address": 0.3, "hour": 0.2, "burst": 0.3, "spray": 0.2}
@@ -28,6 +29,9 @@ SIGNIN_WEIGHTS = {"address": 0.3, "hour": 0.2, "burst": 0.3, "spray": 0.2}
 BURST_SATURATION = 20
 SPRAY_SATURATION = 20
 SIGNIN_FLAG_AT = 0.6
+# Columns of the sign-in cells: the username with null as '' plus a flag, so nulls group and join.
+USER = "__user"
+NO_USER = "__no_user"
 # Daily caller score: z-score of volume over the caller's other days, capped, plus refusals.
 Z_CAP = 6.0
 ACCESS_FLAG_AT = 0.6
@@ -46,38 +50,52 @@ def signin_scores(attempts: DataFrame) -> DataFrame:
     at this UTC hour), ``attempts_10min`` (the user's attempts in the same
     ten-minute bucket), ``address_users_day`` (distinct usernames tried from
     the address that UTC day), ``score`` in [0, 1] and ``flagged``.
-    Attempts without a username are scored on the address alone.
+    Attempts without a username form one group of their own.
+
+    Attempts are first collapsed into cells of (user, address, hour, day,
+    bucket) with a count, partially aggregated before the shuffle and staged
+    once in the shared work folder; every count is then taken over cells and
+    joined to cells, and the cell features are joined back to the attempts
+    in a single join.
     """
     rows = attempts.dropDuplicates(["attempt_id"]).select(
         "attempt_id",
         "ts",
         "username",
         "client_ip",
+        F.coalesce(F.col("username"), F.lit("")).alias(USER),
+        F.col("username").isNull().alias(NO_USER),
         F.hour("ts").alias("hour"),
         F.to_date("ts").alias("day"),
         F.window("ts", "10 minutes").start.alias("bucket"),
     )
-    per_user = rows.groupBy("username").agg(F.count(F.lit(1)).alias("n_user"))
-    per_address = rows.groupBy("username", "client_ip").agg(F.count(F.lit(1)).alias("n_user_address"))
-    per_hour = rows.groupBy("username", "hour").agg(F.count(F.lit(1)).alias("n_user_hour"))
-    per_bucket = rows.groupBy("username", "bucket").agg(F.count(F.lit(1)).alias("attempts_10min"))
+    cell_keys = [USER, NO_USER, "client_ip", "hour", "day", "bucket"]
+    spark = rows.sparkSession
+    staged = work_folder(spark, "signin-cells")
+    rows.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("n_cell")).write.parquet(staged)
+    cells = spark.read.parquet(staged)
+
+    def total(keys: list[str], name: str) -> DataFrame:
+        return cells.groupBy(*keys).agg(F.sum("n_cell").alias(name))
+
+    user = [USER, NO_USER]
     spray = (
-        rows.where(F.col("username").isNotNull())
-        .select("client_ip", "day", "username")
+        cells.where(~F.col(NO_USER))
+        .select("client_ip", "day", USER)
         .distinct()
         .groupBy("client_ip", "day")
         .agg(F.count(F.lit(1)).alias("address_users_day"))
     )
-    # Null usernames form their own group here: the null-safe keys keep them together.
-    joined = rows
+    features = cells
     for table, keys in (
-        (per_user, ["username"]),
-        (per_address, ["username", "client_ip"]),
-        (per_hour, ["username", "hour"]),
-        (per_bucket, ["username", "bucket"]),
+        (total(user, "n_user"), user),
+        (total([*user, "client_ip"], "n_user_address"), [*user, "client_ip"]),
+        (total([*user, "hour"], "n_user_hour"), [*user, "hour"]),
+        (total([*user, "bucket"], "attempts_10min"), [*user, "bucket"]),
+        (spray, ["client_ip", "day"]),
     ):
-        joined = _join_counts(joined, table, keys)
-    joined = skew_safe_left_join(joined, spray, ["client_ip", "day"])
+        features = skew_safe_left_join(features, table, keys, probe=cells.select(*keys))
+    joined = skew_safe_left_join(rows, features.drop("n_cell"), cell_keys)
     address_share = F.col("n_user_address") / F.col("n_user")
     hour_share = F.col("n_user_hour") / F.col("n_user")
     users_day = F.coalesce(F.col("address_users_day"), F.lit(0))
@@ -101,19 +119,6 @@ def signin_scores(attempts: DataFrame) -> DataFrame:
     ).withColumn("flagged", F.col("score") >= F.lit(SIGNIN_FLAG_AT))
 
 
-def _join_counts(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach a count table on ``keys``, matching null usernames to the null group."""
-    tag = "__null_user"
-    left = rows.withColumn(tag, F.col("username").isNull()).withColumn(
-        "username", F.coalesce(F.col("username"), F.lit(""))
-    )
-    right = counts.withColumn(tag, F.col("username").isNull()).withColumn(
-        "username", F.coalesce(F.col("username"), F.lit(""))
-    )
-    joined = skew_safe_left_join(left, right, [*keys, tag])
-    return joined.withColumn("username", F.when(~F.col(tag), F.col("username"))).drop(tag)
-
-
 def caller_day_scores(decided: DataFrame) -> DataFrame:
     """Score each authenticated caller's day against the caller's other days.
 
