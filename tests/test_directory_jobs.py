@@ -107,3 +107,41 @@ def test_json_records_keep_every_field(spark, small_folder):
                 assert g[c].rstrip("0").rstrip(".") == w[c].rstrip("0").rstrip("."), (g[c], w[c])
             else:
                 assert g[c] == (int(w[c]) if hasattr(w[c], "item") else w[c]), c
+
+
+BOOL_WORDS = {"true", "t", "yes", "y", "on", "1", "false", "f", "no", "n", "off", "0"}
+
+
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_signup_rejection_reasons_match_model(spark, request, which):
+    folder = request.getfixturevalue(which)
+    users = read_table(spark, folder, "users").toPandas()
+    signups = read_table(spark, folder, "signups").toPandas().sort_values("seq")
+    names = set(users["username"])
+    emails = {e for e in users["email"] if _none(e) is not None}
+    counts = {}
+    for row in signups.itertuples(index=False):
+        name, email, flag = _none(row.username), _none(row.email), _none(row.disabled)
+        reasons = []
+        if name is None:
+            reasons.append("username_missing")
+        if _none(row.permissions) is None:
+            reasons.append("permissions_missing")
+        if _none(row.password) is None:
+            reasons.append("password_missing")
+        if flag is not None and flag.lower() not in BOOL_WORDS:
+            reasons.append("disabled_unparsable")
+        if not reasons:
+            if name in names:
+                reasons = ["conflict_username"]
+            elif email is not None and email in emails:
+                reasons = ["conflict_email"]
+            else:
+                reasons = ["ok"]
+                names.add(name)
+                if email is not None:
+                    emails.add(email)
+        for r in reasons:
+            counts[r] = counts.get(r, 0) + 1
+    got = {r["reason"]: r["n_rows"] for r in directory.signup_rejection_reasons(spark, folder).collect()}
+    assert got == counts
