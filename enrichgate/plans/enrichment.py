@@ -128,7 +128,12 @@ j AS (
          CASE WHEN k.login_n IS NULL THEN 'invalid'
               WHEN a.login IS NOT NULL THEN 'ok' ELSE 'not_found' END AS status
   FROM k LEFT JOIN a ON k.server = a.server AND k.login_n = a.login)
-SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY line_no) - 1 AS row_index FROM j
+SELECT *, row_number() OVER (
+         PARTITION BY source_file
+         ORDER BY line_no, server NULLS FIRST, login NULLS FIRST, note NULLS FIRST, "group" NULLS FIRST,
+                  name NULLS FIRST, currency NULLS FIRST, balance NULLS FIRST, equity NULLS FIRST,
+                  status NULLS FIRST) - 1 AS row_index
+FROM j
 """
 
 ENRICH_LEFT_JOIN_SQL = f"""
