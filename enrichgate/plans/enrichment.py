@@ -48,16 +48,19 @@ def enrich_left_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accounts_semi_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Account rows that some valid key row asks for, repeats kept."""
     keys, accounts, _ = _tables(spark, folder)
     return E.accounts_semi_join(accounts, keys)
 
 
 def missing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested (server, login) keys with a valid login that match no account, with request counts."""
     keys, accounts, _ = _tables(spark, folder)
     return E.missing_keys(accounts, keys).select("server", "login", "n_requests")
 
 
 def key_coercion(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key row with its login text, the account number it coerces to, and ok or invalid."""
     return E.key_coercion(read_table(spark, folder, "key_requests"))
 
 
@@ -68,24 +71,29 @@ def upload_row_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_lookup(spark: SparkSession, folder: str, shard: str = "eu_main", login: int = 1000001) -> DataFrame:
+    """Every account row with one login on one shard."""
     return E.account_lookup(read_table(spark, folder, "accounts"), shard, login)
 
 
 def account_in_list(
     spark: SparkSession, folder: str, logins: Sequence[int | None] = (1000001, 20000003, 20000007)
 ) -> DataFrame:
+    """Account rows whose login is in a literal list, on every shard."""
     return E.account_in_list(read_table(spark, folder, "accounts"), logins)
 
 
 def account_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account row as the six enrichment columns tagged with its shard."""
     return E.account_projection(read_table(spark, folder, "accounts"))
 
 
 def shard_scan(spark: SparkSession, folder: str, shard: str = "eu_main") -> DataFrame:
+    """Every row of one named shard with all its columns."""
     return S.shard_scan(read_table(spark, folder, "accounts"), shard)
 
 
 def shard_union(spark: SparkSession, folder: str) -> DataFrame:
+    """The enrichment projection of every configured shard, stacked and tagged by shard."""
     _, accounts, aliases = _tables(spark, folder)
     return S.shard_union(accounts, S.configured_shards(aliases))
 
@@ -99,6 +107,7 @@ def shard_ingest(spark: SparkSession, folder: str, path: str | None = None) -> D
 
 
 def distinct_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct server texts named by the key rows (null counts as one)."""
     return E.distinct_shards(read_table(spark, folder, "key_requests"))
 
 
