@@ -67,3 +67,13 @@ def test_row_counts_show_every_file(spark):
     assert got["in/g.xlsx"] == (None, "invalid")
     assert got["in/f.xlsx"] == (2, "ok")
     assert len(got) == 9
+
+
+def test_long_field_is_kept_whole():
+    from enrichgate.functions.csvtext import csv_records
+
+    # A made-up note longer than the csv module's default field limit.
+    note = "x" * 300_000
+    data = f"server,login,note\neu_main,1,{note}\nEU,2,short\n".encode()
+    rows = list(csv_records(data, ["server", "login", "note"]))
+    assert rows == [(1, ["eu_main", "1", note]), (2, ["EU", "2", "short"])]
