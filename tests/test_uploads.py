@@ -77,3 +77,23 @@ def test_long_field_is_kept_whole():
     data = f"server,login,note\neu_main,1,{note}\nEU,2,short\n".encode()
     rows = list(csv_records(data, ["server", "login", "note"]))
     assert rows == [(1, ["eu_main", "1", note]), (2, ["EU", "2", "short"])]
+
+
+def test_workbook_export_round_trips(spark):
+    from enrichgate.functions.xlsx import xlsx_records
+    from enrichgate.sinks.workbooks import export_workbooks
+
+    # Made-up enriched rows: nulls, text that looks like a formula, other scripts.
+    rows = [
+        ("in/a.csv", 0, "eu_main", 20001234, "=SUM(A1)", 12.5),
+        ("in/a.csv", 1, "EU", None, "確認 <x> & \"q\"", None),
+        ("in/b.csv", 0, None, 7, None, -3.0),
+    ]
+    df = spark.createDataFrame(rows, "source_file string, row_index bigint, server string, login bigint, note string, balance double")
+    books = {r["source_file"]: r for r in export_workbooks(df, ["server", "login", "note", "balance"]).collect()}
+    assert set(books) == {"in/a.csv", "in/b.csv"}
+    a = list(xlsx_records(bytes(books["in/a.csv"]["content"]), ["server", "login", "note", "balance"]))
+    assert a == [(1, ["eu_main", "20001234", "=SUM(A1)", "12.5"]), (2, ["EU", None, '確認 <x> & "q"', None])]
+    b = list(xlsx_records(bytes(books["in/b.csv"]["content"]), ["server", "login", "note", "balance"]))
+    assert b == [(1, [None, "7", None, "-3"])]
+    assert books["in/a.csv"]["n_rows"] == 2
