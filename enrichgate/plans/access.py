@@ -146,6 +146,50 @@ def token_sessions(spark: SparkSession, folder: str, key: str = DEFAULT_SIGNING_
     )
 
 
+def token_reuse_across_addresses(spark: SparkSession, folder: str, key: str = DEFAULT_SIGNING_KEY) -> DataFrame:
+    """Valid bearer tokens used from more than one client address while they were valid.
+
+    A token replayed from several addresses within its lifetime points to a
+    leaked credential.  Authenticated requests are first counted per token and
+    address, then per token: the map-side partial aggregation of both steps
+    keeps a token that carries a large share of the log from landing whole on
+    one task, and the second shuffle moves only distinct token-address pairs.
+    ``top_address`` is the address with the most requests, the smallest on ties.
+    """
+    out = audited_requests(spark, folder, key, user_columns=())
+    per_address = (
+        out.where(F.col("status") == "ok")
+        .groupBy("token", "client_ip")
+        .agg(
+            F.first("username").alias("username"),
+            F.first("exp").alias("exp"),
+            F.count(F.lit(1)).alias("n"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+    per_token = per_address.groupBy("token").agg(
+        F.first("username").alias("username"),
+        F.count(F.lit(1)).alias("n_addresses"),
+        F.sum("n").alias("n_requests"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.first("exp").alias("exp"),
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("client_ip").alias("ip"))).alias("top"),
+    )
+    return per_token.where(F.col("n_addresses") >= 2).select(
+        "token",
+        "username",
+        "n_addresses",
+        "n_requests",
+        "first_ts",
+        "last_ts",
+        "exp",
+        F.col("top.ip").alias("top_address"),
+        (-F.col("top.neg_n")).alias("top_address_requests"),
+    )
+
+
 def forbidden_callers(spark: SparkSession, folder: str, key: str = DEFAULT_SIGNING_KEY) -> DataFrame:
     """Authenticated users refused at least once, with counts and refused operations."""
     out = decided_requests(spark, folder, key).where(F.col("auth_status") == "ok")
@@ -357,6 +401,20 @@ SELECT token, any_value(sub) AS username, count(*) AS n_requests, min(ts) AS fir
 FROM r WHERE authed GROUP BY token
 """
 
+TOKEN_REUSE_ACROSS_ADDRESSES_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL},
+pa AS (
+  SELECT token, client_ip, any_value(sub) AS username, any_value(exp) AS exp, count(*) AS n,
+         min(ts) AS first_ts, max(ts) AS last_ts
+  FROM r WHERE authed GROUP BY token, client_ip),
+ranked AS (
+  SELECT pa.*, row_number() OVER (PARTITION BY token ORDER BY n DESC, client_ip) AS rk FROM pa)
+SELECT token, any_value(username) AS username, count(*) AS n_addresses, sum(n) AS n_requests,
+       min(first_ts) AS first_ts, max(last_ts) AS last_ts, any_value(exp) AS exp,
+       max(client_ip) FILTER (WHERE rk = 1) AS top_address, max(n) AS top_address_requests
+FROM ranked GROUP BY token HAVING count(*) >= 2
+"""
+
 FORBIDDEN_CALLERS_SQL = f"""
 WITH {AUDITED_REQUESTS_SQL}
 SELECT sub AS username, count(*) FILTER (WHERE decision = 'forbidden') AS n_forbidden,
