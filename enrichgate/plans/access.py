@@ -251,22 +251,69 @@ def alias_table(shard_aliases: DataFrame) -> DataFrame:
     return F.broadcast(shard_aliases.select("alias", "server").where(F.col("alias").isNotNull()))
 
 
-def account_lookup_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer every logged single-account lookup with the account rows or a status."""
-    log = _log(spark, folder).where(F.col("operation") == "account_lookup").select(
-        "request_id", F.col("server").alias("alias"), "target"
-    )
+def _answer_lookups(spark: SparkSession, folder: str, requests: DataFrame, answered: F.Column) -> DataFrame:
+    """Join lookup requests (``alias``, ``target``) to the account rows they name.
+
+    Adds ``server``, ``login``, the account columns and ``status``: 'invalid'
+    for an unknown alias or a login that is not an integer, else 'ok' or
+    'not_found'.  Requests where ``answered`` is false are not joined, so no
+    account row is attached to them; their status is left to the caller.
+    """
     aliases = alias_table(read_table(spark, folder, "shard_aliases"))
-    requests = log.join(aliases, ["alias"], "left").withColumn("login", coerce_signed_login(F.col("target")))
-    accounts = read_table(spark, folder, "accounts").withColumn("__matched", F.lit(True))
-    joined = skew_safe_left_join(requests, accounts, ["server", "login"])
+    requests = (
+        requests.join(aliases, ["alias"], "left")
+        .withColumn("login", coerce_signed_login(F.col("target")))
+        .withColumn("__probe", F.when(answered, F.col("login")))
+    )
+    accounts = read_table(spark, folder, "accounts").withColumnRenamed("login", "__probe")
+    accounts = accounts.withColumn("__matched", F.lit(True))
+    joined = skew_safe_left_join(requests, accounts, ["server", "__probe"])
     status = (
         F.when(F.col("server").isNull() | F.col("login").isNull(), "invalid")
         .when(F.col("__matched").isNotNull(), "ok")
         .otherwise("not_found")
     )
+    return joined.withColumn("status", status).drop("__probe", "__matched")
+
+
+def account_lookup_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every logged single-account lookup with the account rows or a status."""
+    log = _log(spark, folder).where(F.col("operation") == "account_lookup").select(
+        "request_id", F.col("server").alias("alias"), "target"
+    )
+    joined = _answer_lookups(spark, folder, log, F.lit(True))
     cols = [c for c in ACCOUNT_COLUMNS if c not in ("server", "login")]
-    return joined.withColumn("status", status).select("request_id", "alias", "server", "login", *cols, "status")
+    return joined.select("request_id", "alias", "server", "login", *cols, "status")
+
+
+def account_lookup_trail(spark: SparkSession, folder: str, key: str = DEFAULT_SIGNING_KEY) -> DataFrame:
+    """Who looked at which account: every logged account lookup with its caller and the rows returned.
+
+    One row per account row a lookup returned, or one row for a lookup that
+    returned none.  Only lookups the access rules allowed are joined to the
+    accounts; a refused lookup keeps the login it asked for and takes its
+    access decision ('unauthenticated' or 'forbidden') as its status.  Only
+    lookup requests go through the token audit and the grant join.
+    """
+    log = _log(spark, folder).where(F.col("operation") == "account_lookup")
+    users = read_table(spark, folder, "users")
+    grants = read_table(spark, folder, "role_grants")
+    decided = A.decide(A.audit_tokens(log, users, key, user_columns=["permissions", "disabled"]), grants)
+    requests = decided.select(
+        "request_id",
+        "ts",
+        "client_ip",
+        F.col("username").alias("caller"),
+        F.col("status").alias("decision"),
+        F.col("server").alias("alias"),
+        "target",
+    )
+    allowed = F.col("decision") == "ok"
+    joined = _answer_lookups(spark, folder, requests, allowed)
+    status = F.when(~F.col("decision").eqNullSafe("ok"), F.col("decision")).otherwise(F.col("status"))
+    return joined.select(
+        "request_id", "ts", "client_ip", "caller", "alias", "server", "login", "name", status.alias("status")
+    )
 
 
 # Reference SQL (DuckDB) for the access jobs, used by the tests.  The audit
@@ -415,6 +462,22 @@ SELECT token, any_value(username) AS username, count(*) AS n_addresses, sum(n) A
 FROM ranked GROUP BY token HAVING count(*) >= 2
 """
 
+ACCOUNT_LOOKUP_TRAIL_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL},
+l AS (
+  SELECT r.request_id, r.ts, r.client_ip, CASE WHEN authed THEN sub END AS caller, decision,
+         r.server AS alias, s.server,
+         CASE WHEN regexp_full_match(trim(r.target, ' ' || chr(9)), '-?[0-9]+')
+              THEN TRY_CAST(trim(r.target, ' ' || chr(9)) AS BIGINT) END AS login
+  FROM r LEFT JOIN shard_aliases s ON s.alias = r.server
+  WHERE r.operation = 'account_lookup')
+SELECT l.request_id, l.ts, l.client_ip, l.caller, l.alias, l.server, l.login, a.name,
+       CASE WHEN l.decision <> 'ok' THEN l.decision
+            WHEN l.server IS NULL OR l.login IS NULL THEN 'invalid'
+            WHEN a.login IS NOT NULL THEN 'ok' ELSE 'not_found' END AS status
+FROM l LEFT JOIN accounts a ON l.decision = 'ok' AND a.server = l.server AND a.login = l.login
+"""
+
 FORBIDDEN_CALLERS_SQL = f"""
 WITH {AUDITED_REQUESTS_SQL}
 SELECT sub AS username, count(*) FILTER (WHERE decision = 'forbidden') AS n_forbidden,
