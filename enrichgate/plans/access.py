@@ -22,8 +22,17 @@ DEFAULT_SIGNING_KEY = "local-test-signing-key-7f3a"
 PUBLIC_USER_COLUMNS = ["username", "email", "disabled", "permissions"]
 
 
-def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return A.distinct_requests(read_table(spark, folder, "access_log"))
+def _log(spark: SparkSession, folder: str, operation: str | None = None) -> DataFrame:
+    """Distinct requests of the log, optionally of one operation only.
+
+    Repeated deliveries of a request are identical copies, so the operation
+    filter is exact before the dedup; placed there it reaches the Parquet scan
+    and the dedup shuffle moves only that operation's rows.
+    """
+    log = read_table(spark, folder, "access_log")
+    if operation is not None:
+        log = log.where(F.col("operation") == operation)
+    return A.distinct_requests(log)
 
 
 def audited_requests(
@@ -70,14 +79,14 @@ def principal_resolve(spark: SparkSession, folder: str) -> DataFrame:
 def current_user_view(spark: SparkSession, folder: str, key: str = DEFAULT_SIGNING_KEY) -> DataFrame:
     """The caller's public record for every read_me request; never the hash."""
     users = read_table(spark, folder, "users")
-    log = _log(spark, folder).where(F.col("operation") == "read_me")
+    log = _log(spark, folder, "read_me")
     out = A.audit_tokens(log, users, key, user_columns=["email", "disabled", "permissions"])
     return out.select("request_id", *PUBLIC_USER_COLUMNS, "status")
 
 
 def user_profile_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every read_user request with the public record, 'not_found' or 'invalid'."""
-    log = _log(spark, folder).where(F.col("operation") == "read_user").select("request_id", "target")
+    log = _log(spark, folder, "read_user").select("request_id", "target")
     users = read_table(spark, folder, "users").select(
         F.col("username").alias("target"), "username", "email", "disabled", "permissions"
     )
@@ -93,8 +102,8 @@ def user_profile_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def missing_usernames(spark: SparkSession, folder: str) -> DataFrame:
     """Usernames looked up in the log that the directory does not hold, with counts."""
     log = (
-        _log(spark, folder)
-        .where((F.col("operation") == "read_user") & F.col("target").isNotNull())
+        _log(spark, folder, "read_user")
+        .where(F.col("target").isNotNull())
         .groupBy("target")
         .agg(F.count(F.lit(1)).alias("n_requests"))
     )
@@ -106,7 +115,7 @@ def identifier_validation(
     spark: SparkSession, folder: str, min_length: int = 2, max_length: int = 50, prefix: str = "path"
 ) -> DataFrame:
     """Validate the identifier of every read_item request: length bounds and prefix."""
-    log = _log(spark, folder).where(F.col("operation") == "read_item")
+    log = _log(spark, folder, "read_item")
     t = F.col("target")
     ok = t.isNotNull() & F.char_length(t).between(min_length, max_length) & t.startswith(prefix)
     return log.select("request_id", "target", F.when(ok, "ok").otherwise("invalid").alias("status"))
@@ -235,7 +244,7 @@ def approx_distinct_callers(spark: SparkSession, folder: str, key: str = DEFAULT
 
 def shard_alias_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Map the alias of every logged account lookup to its shard, or mark it invalid."""
-    log = _log(spark, folder).where(F.col("operation") == "account_lookup").select(
+    log = _log(spark, folder, "account_lookup").select(
         "request_id", F.col("server").alias("alias")
     )
     aliases = alias_table(read_table(spark, folder, "shard_aliases"))
@@ -278,7 +287,7 @@ def _answer_lookups(spark: SparkSession, folder: str, requests: DataFrame, answe
 
 def account_lookup_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged single-account lookup with the account rows or a status."""
-    log = _log(spark, folder).where(F.col("operation") == "account_lookup").select(
+    log = _log(spark, folder, "account_lookup").select(
         "request_id", F.col("server").alias("alias"), "target"
     )
     joined = _answer_lookups(spark, folder, log, F.lit(True))
@@ -295,7 +304,7 @@ def account_lookup_trail(spark: SparkSession, folder: str, key: str = DEFAULT_SI
     access decision ('unauthenticated' or 'forbidden') as its status.  Only
     lookup requests go through the token audit and the grant join.
     """
-    log = _log(spark, folder).where(F.col("operation") == "account_lookup")
+    log = _log(spark, folder, "account_lookup")
     users = read_table(spark, folder, "users")
     grants = read_table(spark, folder, "role_grants")
     decided = A.decide(A.audit_tokens(log, users, key, user_columns=["permissions", "disabled"]), grants)
