@@ -199,6 +199,40 @@ def token_reuse_across_addresses(spark: SparkSession, folder: str, key: str = DE
     )
 
 
+def role_grant_usage(spark: SparkSession, folder: str, key: str = DEFAULT_SIGNING_KEY) -> DataFrame:
+    """How much each role grant is used: allowed requests, distinct callers, first and last use.
+
+    One row per (operation, permissions) grant; a grant no allowed request
+    relied on keeps zero counts, a candidate for removal under least privilege.
+    Only requests that needed a grant count (not public or self-service
+    operations).  The usage is aggregated per grant before it meets the grant
+    table, so it holds at most one row per grant, a bound the grant table
+    already checks, and is broadcast.
+    """
+    decided = decided_requests(spark, folder, key)
+    needed_grant = ~F.col("operation").isin(*A.PUBLIC_OPERATIONS, *A.AUTHENTICATED_ONLY)
+    used = (
+        decided.where((F.col("status") == "ok") & (F.col("auth_status") == "ok") & needed_grant)
+        .groupBy("operation", "permissions")
+        .agg(
+            F.count(F.lit(1)).alias("n_requests"),
+            F.countDistinct("username").alias("n_callers"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+    grants = A.grant_table(read_table(spark, folder, "role_grants")).drop("__granted")
+    out = grants.join(F.broadcast(used), ["operation", "permissions"], "left")
+    return out.select(
+        "operation",
+        "permissions",
+        F.coalesce(F.col("n_requests"), F.lit(0)).alias("n_requests"),
+        F.coalesce(F.col("n_callers"), F.lit(0)).alias("n_callers"),
+        "first_ts",
+        "last_ts",
+    )
+
+
 def forbidden_callers(spark: SparkSession, folder: str, key: str = DEFAULT_SIGNING_KEY) -> DataFrame:
     """Authenticated users refused at least once, with counts and refused operations."""
     out = decided_requests(spark, folder, key).where(F.col("auth_status") == "ok")
@@ -487,6 +521,20 @@ SELECT l.request_id, l.ts, l.client_ip, l.caller, l.alias, l.server, l.login, a.
 FROM l LEFT JOIN accounts a ON l.decision = 'ok' AND a.server = l.server AND a.login = l.login
 """
 
+ROLE_GRANT_USAGE_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL},
+used AS (
+  SELECT operation, u_permissions AS permissions, count(*) AS n, count(DISTINCT sub) AS callers,
+         min(ts) AS first_ts, max(ts) AS last_ts
+  FROM r
+  WHERE authed AND decision = 'ok' AND operation NOT IN ('read_user', 'read_item', 'read_me')
+  GROUP BY 1, 2),
+g AS (SELECT DISTINCT operation, permissions FROM role_grants)
+SELECT g.operation, g.permissions, coalesce(used.n, 0) AS n_requests, coalesce(used.callers, 0) AS n_callers,
+       used.first_ts, used.last_ts
+FROM g LEFT JOIN used ON used.operation = g.operation AND used.permissions = g.permissions
+"""
+
 FORBIDDEN_CALLERS_SQL = f"""
 WITH {AUDITED_REQUESTS_SQL}
 SELECT sub AS username, count(*) FILTER (WHERE decision = 'forbidden') AS n_forbidden,

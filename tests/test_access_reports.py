@@ -100,7 +100,7 @@ def folder():
                                     ("hashed_password", pa.string()), ("disabled", pa.bool_()),
                                     ("permissions", pa.string())]), USERS)
     _write(out, "role_grants", pa.schema([("operation", pa.string()), ("permissions", pa.string())]),
-           [("account_lookup", "admin"), ("account_lookup", "read")])
+           [("account_lookup", "admin"), ("account_lookup", "read"), ("create_user", "admin")])
     _write(out, "shard_aliases", pa.schema([("alias", pa.string()), ("server", pa.string())]),
            [("EU", "eu_main"), ("EU2", "eu_second")])
     log_schema = pa.schema([("request_id", pa.int64()), ("ts", ts), ("received_at", ts), ("operation", pa.string()),
@@ -167,3 +167,19 @@ def test_lookup_trail_returns_rows_only_to_allowed_callers(spark, folder):
     assert [(r["server"], r["name"], r["status"]) for r in by_request[16]] == [("eu_second", "Second", "ok")]
     assert [(r["server"], r["status"]) for r in by_request[17]] == [(None, "invalid")]
     assert [(r["login"], r["status"]) for r in by_request[18]] == [(None, "invalid")]
+
+
+def test_role_grant_usage_counts_allowed_requests_per_grant(spark, folder):
+    got = {
+        (r["operation"], r["permissions"]): (r["n_requests"], r["n_callers"], r["first_ts"], r["last_ts"])
+        for r in access.role_grant_usage(spark, folder, KEY).collect()
+    }
+
+    def at(minutes):
+        return BASE + datetime.timedelta(minutes=minutes)
+
+    assert got == {
+        ("account_lookup", "admin"): (2, 1, at(5), at(7)),
+        ("account_lookup", "read"): (3, 1, at(4), at(6)),
+        ("create_user", "admin"): (0, 0, None, None),
+    }
