@@ -22,16 +22,20 @@ DEFAULT_SIGNING_KEY = "local-test-signing-key-7f3a"
 PUBLIC_USER_COLUMNS = ["username", "email", "disabled", "permissions"]
 
 
-def _log(spark: SparkSession, folder: str, operation: str | None = None) -> DataFrame:
-    """Distinct requests of the log, optionally of one operation only.
+def _log(
+    spark: SparkSession, folder: str, operation: str | None = None, exclude: tuple[str, ...] = ()
+) -> DataFrame:
+    """Distinct requests of the log, optionally of one operation only or without some operations.
 
     Repeated deliveries of a request are identical copies, so the operation
-    filter is exact before the dedup; placed there it reaches the Parquet scan
-    and the dedup shuffle moves only that operation's rows.
+    filters are exact before the dedup; placed there they reach the Parquet
+    scan and the dedup shuffle moves only the rows that are kept.
     """
     log = read_table(spark, folder, "access_log")
     if operation is not None:
         log = log.where(F.col("operation") == operation)
+    if exclude:
+        log = log.where(~F.col("operation").isin(*exclude))
     return A.distinct_requests(log)
 
 
@@ -209,10 +213,12 @@ def role_grant_usage(spark: SparkSession, folder: str, key: str = DEFAULT_SIGNIN
     table, so it holds at most one row per grant, a bound the grant table
     already checks, and is broadcast.
     """
-    decided = decided_requests(spark, folder, key)
-    needed_grant = ~F.col("operation").isin(*A.PUBLIC_OPERATIONS, *A.AUTHENTICATED_ONLY)
+    log = _log(spark, folder, exclude=(*A.PUBLIC_OPERATIONS, *A.AUTHENTICATED_ONLY))
+    users = read_table(spark, folder, "users")
+    audited = A.audit_tokens(log, users, key, user_columns=["permissions", "disabled"])
+    decided = A.decide(audited, read_table(spark, folder, "role_grants"))
     used = (
-        decided.where((F.col("status") == "ok") & (F.col("auth_status") == "ok") & needed_grant)
+        decided.where((F.col("status") == "ok") & (F.col("auth_status") == "ok"))
         .groupBy("operation", "permissions")
         .agg(
             F.count(F.lit(1)).alias("n_requests"),
