@@ -239,6 +239,33 @@ def role_grant_usage(spark: SparkSession, folder: str, key: str = DEFAULT_SIGNIN
     )
 
 
+def account_lookup_rate(spark: SparkSession, folder: str, key: str = DEFAULT_SIGNING_KEY) -> DataFrame:
+    """Account lookups per authenticated caller and hour: how many, how many refused, how many distinct accounts.
+
+    A caller who walks through many distinct accounts within an hour is
+    scraping the account tables.  An account is a (shard alias, account
+    number) pair; lookups whose number is not an integer count as lookups but
+    name no account.  Only lookup requests are read (the filter reaches the
+    scan); the counts are partially aggregated per (caller, hour), so a busy
+    caller's rows spread over its hours and map-side combining.
+    """
+    log = _log(spark, folder, "account_lookup")
+    users = read_table(spark, folder, "users")
+    audited = A.audit_tokens(log, users, key, user_columns=["permissions", "disabled"])
+    decided = A.decide(audited, read_table(spark, folder, "role_grants"))
+    login = coerce_signed_login(F.col("target"))
+    account = F.when(login.isNotNull() & F.col("server").isNotNull(), F.struct(F.col("server"), login))
+    return (
+        decided.where(F.col("username").isNotNull())
+        .groupBy(F.col("username").alias("caller"), F.date_trunc("hour", F.col("ts")).alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("n_lookups"),
+            F.count(F.when(F.col("status") != "ok", True)).alias("n_refused"),
+            F.countDistinct(account).alias("n_accounts"),
+        )
+    )
+
+
 def forbidden_callers(spark: SparkSession, folder: str, key: str = DEFAULT_SIGNING_KEY) -> DataFrame:
     """Authenticated users refused at least once, with counts and refused operations."""
     out = decided_requests(spark, folder, key).where(F.col("auth_status") == "ok")
@@ -541,6 +568,18 @@ SELECT g.operation, g.permissions, coalesce(used.n, 0) AS n_requests, coalesce(u
 FROM g LEFT JOIN used ON used.operation = g.operation AND used.permissions = g.permissions
 """
 
+ACCOUNT_LOOKUP_RATE_SQL = f"""
+WITH {AUDITED_REQUESTS_SQL},
+l AS (
+  SELECT sub AS caller, date_trunc('hour', ts) AS hour, decision, server AS alias,
+         CASE WHEN regexp_full_match(trim(target, ' ' || chr(9)), '-?[0-9]+')
+              THEN TRY_CAST(trim(target, ' ' || chr(9)) AS BIGINT) END AS login
+  FROM r WHERE authed AND operation = 'account_lookup')
+SELECT caller, hour, count(*) AS n_lookups, count(*) FILTER (WHERE decision <> 'ok') AS n_refused,
+       count(DISTINCT CASE WHEN alias IS NOT NULL AND login IS NOT NULL THEN alias || ':' || login END) AS n_accounts
+FROM l GROUP BY caller, hour
+"""
+
 FORBIDDEN_CALLERS_SQL = f"""
 WITH {AUDITED_REQUESTS_SQL}
 SELECT sub AS username, count(*) FILTER (WHERE decision = 'forbidden') AS n_forbidden,

@@ -183,3 +183,16 @@ def test_role_grant_usage_counts_allowed_requests_per_grant(spark, folder):
         ("account_lookup", "read"): (3, 1, at(4), at(6)),
         ("create_user", "admin"): (0, 0, None, None),
     }
+
+
+def test_account_lookup_rate_per_caller_hour(spark, folder):
+    got = {
+        (r["caller"], r["hour"]): (r["n_lookups"], r["n_refused"], r["n_accounts"])
+        for r in access.account_lookup_rate(spark, folder, KEY).collect()
+    }
+    # dana's lookup of 'n/a' names no account; the unknown alias 'XX' still names one.
+    assert got == {
+        ("alice", BASE): (2, 0, 2),
+        ("bob", BASE): (1, 1, 1),
+        ("dana", BASE): (3, 0, 2),
+    }
