@@ -1,10 +1,9 @@
-"""Connected components of a bipartite graph (entities linked through shared values).
+"""Connected components by alternating stars: a number of rounds logarithmic in the size of a component.
 
-Label propagation in rounds: every value takes the least label of its
-entities, then every entity the least label of its values.  Only labels
-that changed are propagated again, and each round is checkpointed, so the
-plan stays short.  The number of rounds follows the longest path in a
-component, not the number of rows.
+Each round first links every node's larger neighbours to the least node around it, then its smaller ones, until
+all edges point straight at the least node of their component.  Rounds are checkpointed, so plans stay short and
+a lost executor costs one round at most.  Minima are aggregated before any shuffle, so a node with very many
+edges needs no task of its own.
 """
 
 from __future__ import annotations
@@ -15,28 +14,39 @@ from pyspark.sql import functions as F
 from enrichgate.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, node: str, value: str, *, max_rounds: int = 1000) -> DataFrame:
-    """Component label (least node id) of every node that has an edge.
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
-    ``edges`` has one row per (node, value) link; duplicates are ignored.
-    Returns ``node, component``.
-    """
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    moved = down.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b")))
+
+
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its least node) of every node of the edges ``a``, ``b``; nulls and loops don't count."""
     checkpoint_root(edges.sparkSession)
-    links = edges.select(node, value).where(F.col(node).isNotNull() & F.col(value).isNotNull()).distinct()
-    links = links.checkpoint(eager=True)
-    labels = links.select(node).distinct().withColumn("component", F.col(node))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        value_label = links.join(labels, [node]).groupBy(value).agg(F.min("component").alias("__v"))
-        proposed = links.join(value_label, [value]).groupBy(node).agg(F.min("__v").alias("__p"))
-        updated = labels.join(proposed, [node], "left").select(
-            node,
-            F.least(F.col("component"), F.coalesce(F.col("__p"), F.col("component"))).alias("component"),
-            (F.col("__p") < F.col("component")).alias("__changed"),
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("__changed")).limit(1).count()
-        labels = updated.select(node, "component")
-        if not changed:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
+    before = None
+    while True:
+        # The same edges twice in a row are stars around the least nodes.
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("b", "a"))).first()
+        if now == before:
+            break
+        before = now
+        edges = _small_star(_large_star(edges)).distinct().checkpoint()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+
+
+def connected_components(edges: DataFrame, node: str, value: str) -> DataFrame:
+    """``node`` and ``component`` (least node id) of every node that is linked to a value; nulls link nothing."""
+    links = edges.select(F.col(node).alias("a"), F.col(value).alias("v")).dropna().distinct()
+    first = links.groupBy("v").agg(F.min("a").alias("b"))
+    found = components_of_edges(links.join(first, "v").select("a", "b"))
+    nodes = links.select(F.col("a").alias("node")).distinct()
+    labels = nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    return labels.withColumnRenamed("node", node)
