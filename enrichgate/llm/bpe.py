@@ -26,7 +26,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # No word reaches from a visible character into white space, so a text may be cut there.
 CUT = regex.compile(r"(?<=\S)\s")
 BLOCK_CHARS = 1 << 20
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -56,13 +56,11 @@ class Codec:
             if self.made[whole] < 0:
                 self.made[whole], (self.left[whole], self.right[whole]) = rank, pair
 
-        self.automaton = ahocorasick.Automaton()
+        self.ids = ids
         self.length, self.shorter = [0] * size, [-1] * size
         for token, i in ids.items():
-            self.automaton.add_word(token.decode("latin-1"), (len(token), i))
             self.length[i] = len(token)
             self.shorter[i] = next((ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ids), -1)
-        self.automaton.make_automaton()
 
         content_of = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
         parts = [content_of.get(i, b"") for i in range(size)]
@@ -72,6 +70,15 @@ class Codec:
         self.pairs: dict[tuple[int, int], bool] = {}
         self.memo: dict[str, bytes] = {}
 
+    @functools.cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds every token in a word, bytes written as letters; only encoding needs it."""
+        out = ahocorasick.Automaton()
+        for token, i in self.ids.items():
+            out.add_word(token.decode("latin-1"), (len(token), i))
+        out.make_automaton()
+        return out
+
     def compatible(self, a: int, b: int) -> bool:
         """Whether no merge crosses the border of ``a`` and ``b``, found by undoing their merges, latest first."""
         before = len(self.ranks)
