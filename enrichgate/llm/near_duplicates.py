@@ -148,6 +148,7 @@ def verified_links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     words = WordHashes()
     for frame, group in whole_groups(frames, KEYS):
         for _, rows in frame.groupby(group):
+            rows = rows.drop_duplicates("node")  # a repeated row of the table comes with its text each time
             sets = {n: shingles(words.of(WORD.findall((t or "").lower())), SHINGLE) for n, t in zip(rows["node"], rows["text"], strict=True)}
             copies = dict(zip(rows["node"], rows["copies"], strict=True))
             links, root = dict.fromkeys(sets, 0), {n: n for n in sets}
@@ -197,8 +198,8 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
         likely_pairs, "bucket long, low int, high int, node long, partners array<long>"
     )
     whole = texts.select(F.col("doc_id").cast("long").alias("node"), "text", F.xxhash64("text").alias("text_hash"))
-    whole = whole.join(classes.select("node", "text_hash", "copies"), ["node", "text_hash"]).dropDuplicates(["node"])
-    checked = likely.join(whole, "node").repartition(*KEYS).sortWithinPartitions(*KEYS)
+    named = likely.join(classes.select("node", "text_hash", "copies"), "node")
+    checked = named.join(whole, ["node", "text_hash"]).repartition(*KEYS).sortWithinPartitions(*KEYS)
     checked.select(*KEYS, "node", "partners", "text", "copies").mapInPandas(
         verified_links, "node long, links long, least long"
     ).write.parquet(f"{folder}/links")
