@@ -23,6 +23,9 @@ LENGTH = 100
 LEADING = 20  # bytes that a fingerprint covers; any two equal windows share their least one
 BLOCK = 1 << 20
 
+WINDOWS_PER_BUCKET = 1_000_000
+TEXTS_AT_ONCE = 500  # what a task works on holds several times the memory of the texts
+
 RUN = "lead long, whole long, doc long, tag int, low int, high int"
 
 
@@ -70,8 +73,14 @@ def runs_of(raw: np.ndarray) -> tuple[np.ndarray, ...]:
     return least[low], prints.of(low, high + LENGTH), low, high
 
 
-def all_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def few(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
+        for at in range(0, len(frame), TEXTS_AT_ONCE):
+            yield frame.iloc[at : at + TEXTS_AT_ONCE]
+
+
+def all_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in few(frames):
         parts: list[tuple] = []
         docs, tags = [], []
         for doc, tag, text in zip(frame["doc"], frame["tag"], frame["text"], strict=True):
@@ -114,7 +123,7 @@ def compare_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def run_bytes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of each open run of each text."""
-    for frame in frames:
+    for frame in few(frames):
         rows = []
         for doc, tag, text, runs in zip(frame["doc"], frame["tag"], frame["text"], frame["runs"], strict=True):
             raw = text.encode()
@@ -122,40 +131,57 @@ def run_bytes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["lead", "doc", "tag", "low", "bytes"])
 
 
-def compare_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated windows as ranges, and single windows (with ``print``) whose first occurrence may lie elsewhere."""
+PLACE = np.dtype([("print", "<u8"), ("doc", "<i8"), ("tag", "<i4"), ("low", "<i4")])
+
+
+def compare_windows(frames: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
+    """Repeated windows as ranges, and the windows whose first occurrence may lie elsewhere, packed by ``bucket``."""
     for frame in frames:
         lead, doc, tag, low = (frame[c].to_numpy() for c in ("lead", "doc", "tag", "low"))
         sizes = frame["bytes"].map(len).to_numpy()
         prints = Fingerprints(np.frombuffer(b"".join(frame["bytes"]), np.uint8))
-        row = np.repeat(np.arange(len(frame)), sizes - LENGTH + 1)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1), sizes - LENGTH + 1)
+        count = sizes - LENGTH + 1
+        row = np.repeat(np.arange(len(frame)), count)
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         at = (np.cumsum(sizes) - sizes)[row] + nth
-        value, start = prints.of(at, at + LENGTH), low[row] + nth
-        order = np.argsort(value, kind="stable")
-        new = starts(value[order])
-        first = np.empty(len(row), np.int64)
-        first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(row)), 0))]
-        later = (doc[row] != doc[row[first]]) | (tag[row] != tag[row[first]]) | (start != start[first])
-        unsure = ((lead == lead[0]) | (lead == lead[-1]))[row] & ~later
+        windows = np.empty(len(row), PLACE)
+        windows["print"], windows["doc"], windows["tag"], windows["low"] = prints.of(at, at + LENGTH), doc[row], tag[row], low[row] + nth
+        order = np.argsort(windows["print"], kind="stable")  # the rows are in order of place already
+        later = repeated(windows, order)
 
         again = np.flatnonzero(later)
-        begins = starts(row[again], start[again] - np.arange(len(again)))
-        heads = again[begins]
-        tails = again[np.append(np.flatnonzero(begins)[1:] - 1, len(again) - 1)] if len(again) else again
-        alone = np.flatnonzero(unsure)
-        r = np.concatenate([row[heads], row[alone]])
-        yield pd.DataFrame({
-            "doc": doc[r], "tag": tag[r], "low": np.concatenate([start[heads], start[alone]]),
-            "high": np.concatenate([start[tails], start[alone]]),
-            "print": pd.array(np.concatenate([value[heads], value[alone]]).view(np.int64), "Int64"),
-            "open": np.arange(len(r)) >= len(heads),
-        })
+        begins = starts(row[again], nth[again] - np.arange(len(again)))
+        ends = np.append(begins[1:], True)[: len(again)]
+        ranges = pd.DataFrame({n: windows[n][again[begins]] for n in ("doc", "tag", "low")})
+        yield ranges.assign(high=windows["low"][again[ends]], bucket=None, windows=None)
+
+        unsure = windows[((lead == lead[0]) | (lead == lead[-1]))[row] & ~later]
+        bucket = unsure["print"] % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        parts = np.flatnonzero(starts(bucket[order]))
+        packed = [part.tobytes() for part in np.split(unsure[order], parts[1:])] if len(unsure) else []
+        named = pd.DataFrame({"bucket": bucket[order][parts].astype(np.int64), "windows": pd.Series(packed, dtype=object)})
+        yield named.assign(doc=None, tag=None, low=None, high=None)[["doc", "tag", "low", "high", "bucket", "windows"]]
+
+
+def repeated(windows: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Which windows have an equal one at an earlier place; ``order`` sorts them by fingerprint, then place."""
+    new = starts(windows["print"][order])
+    first = np.empty(len(windows), np.int64)
+    first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(windows)), 0))]
+    return np.logical_or.reduce([windows[n] != windows[n][first] for n in ("doc", "tag", "low")])
+
+
+def compare_buckets(packed: pd.DataFrame) -> pd.DataFrame:
+    """The repeated windows of one bucket."""
+    windows = np.frombuffer(b"".join(packed["windows"]), PLACE)
+    later = windows[repeated(windows, np.lexsort([windows[n] for n in ("low", "tag", "doc", "print")]))]
+    return pd.DataFrame({n: later[n] for n in ("doc", "tag", "low")}).assign(high=later["low"])
 
 
 def cut_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """What is left of each text, and the removed spans."""
-    for frame in frames:
+    for frame in few(frames):
         kept, removed, size = [], [], []
         for text, runs in zip(frame["text"], frame["runs"], strict=True):
             raw, at, out, spans = (text or "").encode(), 0, [], []
@@ -195,19 +221,16 @@ def remove_repeats(texts: DataFrame) -> DataFrame:
     parts = docs.join(open_runs, ["doc", "tag"])
     parts = parts.mapInPandas(run_bytes, "lead long, doc long, tag int, low int, bytes binary")
     order = ["lead", "doc", "tag", "low"]
-    windows = parts.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        compare_windows, "doc long, tag int, low int, high int, print long, open boolean"
-    )
-    windows.write.parquet(f"{folder}/windows")
+    buckets = 1 + runs.where("open").count() * LENGTH // WINDOWS_PER_BUCKET
+    parts.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+        lambda frames: compare_windows(frames, buckets), "doc long, tag int, low int, high int, bucket long, windows binary"
+    ).write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
-
-    place = F.struct("doc", "tag", "low")
-    alone = windows.where("open")
-    first = alone.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    late = alone.join(first, "print").where(place > F.col("first"))
+    late = windows.where("bucket is not null").select("bucket", "windows").groupBy("bucket")
+    late = late.applyInPandas(compare_buckets, "doc long, tag int, low int, high int")
 
     columns = ["doc", "tag", "low", "high"]
-    again = runs.where("not open").select(columns).union(windows.where("not open").select(columns)).union(late.select(columns))
+    again = runs.where("not open").select(columns).union(windows.where("bucket is null").select(columns)).union(late)
     spans = again.groupBy("doc", "tag").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
     return docs.join(spans, ["doc", "tag"], "left").mapInPandas(
         cut_out, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
