@@ -19,6 +19,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
+from enrichgate.llm.frames import few
 from enrichgate.session import ship_package
 
 # How byte-level tokenizers cut a text into words before merging.
@@ -176,7 +177,7 @@ def encode(texts: DataFrame, tokenizer: str, id_column: str = "doc_id", text_col
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(shared.value)
-        for frame in frames:
+        for frame in few(frames):
             yield pd.DataFrame({"id": frame["id"], "token_ids": [own.encode(t or "") for t in frame["text"]]})
 
     rows = texts.select(texts[id_column].alias("id"), texts[text_column].alias("text"))
@@ -191,7 +192,7 @@ def decode(tokens: DataFrame, tokenizer: str, id_column: str = "doc_id") -> Data
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(shared.value)
-        for frame in frames:
+        for frame in few(frames):
             yield frame.assign(text=[own.decode(t or b"") for t in frame["token_ids"]])
 
     rows = tokens.select(tokens[id_column].alias("id"), "token_ids")

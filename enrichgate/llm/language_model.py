@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichgate.llm.frames import few
 from enrichgate.session import ship_package
 
 SYMBOLS = 64
@@ -49,7 +50,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = symbol_table()
         counts = np.zeros((2, SYMBOLS**ORDER), np.int32)
-        for frame in frames:
+        for frame in few(frames):
             for text, flag in zip(frame["text"], frame["is_target"], strict=True):
                 for block in grams(text, table):
                     at, n = np.unique(block, return_counts=True)
@@ -94,7 +95,7 @@ def score(texts: DataFrame, difference: np.ndarray, id_column: str = "doc_id", t
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, loss = symbol_table(), shared.value
-        for frame in frames:
+        for frame in few(frames):
             sums = [[(len(g), float(loss[g].sum(dtype=np.float64))) for g in grams(t, table)] for t in frame["text"]]
             n = [sum(k for k, _ in blocks) for blocks in sums]
             total = [sum(x for _, x in blocks) for blocks in sums]

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichgate.llm.frames import few
 from enrichgate.llm.words import WORD, WordHashes, mix, shingles
 from enrichgate.operators.graph import components_of_edges
 from enrichgate.session import ship_package, work_folder
@@ -76,7 +77,7 @@ def describe(texts: DataFrame) -> DataFrame:
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
-        for frame in frames:
+        for frame in few(frames):
             sets = [shingles(words.of(WORD.findall((t or "").lower())), SHINGLE) for t in frame["text"]]
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"],

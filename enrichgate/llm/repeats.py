@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichgate.llm.frames import few
 from enrichgate.llm.words import mix
 from enrichgate.session import ship_package, work_folder
 
@@ -24,7 +25,6 @@ LEADING = 20  # bytes that a fingerprint covers; any two equal windows share the
 BLOCK = 1 << 20
 
 WINDOWS_PER_BUCKET = 1_000_000
-TEXTS_AT_ONCE = 500  # what a task works on holds several times the memory of the texts
 
 RUN = "lead long, whole long, doc long, tag int, low int, high int"
 
@@ -73,12 +73,6 @@ def runs_of(raw: np.ndarray) -> tuple[np.ndarray, ...]:
     return least[low], prints.of(low, high + LENGTH), low, high
 
 
-def few(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for at in range(0, len(frame), TEXTS_AT_ONCE):
-            yield frame.iloc[at : at + TEXTS_AT_ONCE]
-
-
 def all_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in few(frames):
         parts: list[tuple] = []

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichgate.llm.frames import few
 from enrichgate.session import ship_package
 
 # Kinds of secrets in the order in which spans that start together are listed.
@@ -122,7 +123,7 @@ def find_secrets(texts: DataFrame, id_column: str = "doc_id", text_column: str =
     ship_package(texts.sparkSession)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in few(frames):
             spans = [[{"kind": k, "start": a, "end": b} for a, b, k in secret_spans(t or "")] for t in frame["text"]]
             yield pd.DataFrame({"id": frame["id"], "spans": spans})
 
