@@ -39,8 +39,14 @@ def template(plain: Column) -> Column:
 
 def windows(name: str, stride: int) -> Column:
     """Windows of both the template and the words in lower case, so that neither names nor case hide a question."""
-    lower = F.transform(name, lambda w: F.lower(w))
-    return F.concat(hashed_windows(F.col(f"{name}_template"), stride), hashed_windows(lower, stride))
+    return F.concat(*(hashed_windows(F.col(f"{name}_{form}"), stride) for form in ("template", "lower")))
+
+
+def word_forms(rows: DataFrame, name: str) -> DataFrame:
+    """Each text as arrays of equal length: its words, their template and their lower case; null texts go."""
+    plain = rows.where("text is not null").withColumn("plain", plain_words(F.col("text"))).drop("text")
+    forms = {name: F.col("plain"), f"{name}_template": template(F.col("plain")), f"{name}_lower": F.lower("plain")}
+    return plain.withColumns({n: F.split(c, " ") for n, c in forms.items()}).drop("plain")
 
 
 def hashed_windows(words: Column, stride: int) -> Column:
@@ -64,19 +70,17 @@ def leaked_questions(texts: DataFrame, questions: DataFrame) -> DataFrame:
     12 words are too short to tell from chance and match nothing, and so do null and empty texts and null ids.
     Repeated rows count once.
     """
-    def words(rows: DataFrame, key: str, name: str) -> DataFrame:
-        plain = rows.where(F.col(key).isNotNull() & F.col("text").isNotNull()).select(key, plain_words(F.col("text")).alias("plain"))
-        return plain.select(key, F.split("plain", " ").alias(name), F.split(template(F.col("plain")), " ").alias(f"{name}_template"))
-
-    asked = words(questions, "item_id", "question").where(F.size("question") >= RUN).distinct()
+    asked = word_forms(questions.where("item_id is not null").select("item_id", "text").distinct(), "question")
+    asked = asked.where(F.size("question") >= RUN)
     keys = asked.select("item_id", F.inline(windows("question", 1))).withColumnRenamed("at", "question_at")
     keys = F.broadcast(keys) if keys.count() <= BROADCAST_WINDOWS else keys
 
-    documents = words(texts, "doc_id", "document")
-    met = documents.select("doc_id", F.inline(windows("document", STRIDE))).join(keys, "hash")
+    texts = texts.where("doc_id is not null").select("doc_id", "text")
+    met = word_forms(texts, "document").select("doc_id", F.inline(windows("document", STRIDE))).join(keys, "hash")
     places = met.select("doc_id", "item_id", (F.col("at") - F.col("question_at")).alias("shift")).distinct()
 
-    pairs = places.join(asked, "item_id").join(documents, "doc_id")
+    # Whole texts are joined, and cut into words again, only where something was met.
+    pairs = word_forms(places.join(texts, "doc_id"), "document").join(asked, "item_id")
     spot = F.sequence(F.greatest(F.lit(1), 1 - F.col("shift")), F.least(F.size("question"), F.size("document") - F.col("shift")))
     aligned = F.transform(
         spot,
