@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Pattern of an accepted unsigned key: digits, optionally '.' and zeros.
-UNSIGNED_KEY_PATTERN = r"^([0-9]+)(\.0+)?$"
+# Pattern of an accepted unsigned key: digits, optionally '.' and zeros.  '$' would allow a final line break.
+UNSIGNED_KEY_PATTERN = r"^([0-9]+)(\.0+)?\z"
 # Pattern of an accepted signed key: an optional '-' and digits.
-SIGNED_KEY_PATTERN = r"^(-?[0-9]+)$"
+SIGNED_KEY_PATTERN = r"^(-?[0-9]+)\z"
 
 
 def trim_blanks(c: Column) -> Column:

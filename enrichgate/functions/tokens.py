@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 BLOCK_SIZE = 64
 # Header of every issued token.
 TOKEN_HEADER_JSON = '{"alg":"HS256","typ":"JWT"}'
-BASE64URL_SEGMENT = r"^[A-Za-z0-9_-]*$"
+BASE64URL_SEGMENT = r"^[A-Za-z0-9_-]*\z"
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 

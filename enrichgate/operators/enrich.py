@@ -73,6 +73,23 @@ def enrichment_status(df: DataFrame) -> DataFrame:
     )
 
 
+def enrich(
+    key_rows: DataFrame,
+    accounts: DataFrame,
+    shards: Iterable[str],
+    *,
+    carry: Sequence[str] = ("note",),
+    hot_key_rows: int = 200_000,
+    rows_per_salt: int = 100_000,
+) -> DataFrame:
+    """Key rows with the accounts of the configured ``shards`` and their status, not numbered."""
+    requests = with_account_keys(key_rows.select("source_file", "line_no", "server", "login", *carry))
+    joined = enrich_left_join(
+        requests, accounts, shards=shards, hot_key_rows=hot_key_rows, rows_per_salt=rows_per_salt
+    )
+    return enrichment_status(joined).drop(MATCHED)
+
+
 def batch_enrich(
     key_rows: DataFrame,
     accounts: DataFrame,
@@ -88,11 +105,9 @@ def batch_enrich(
     currency, balance, equity, status, row_index``.  ``row_index`` numbers a
     file's output rows from 0 in line order.
     """
-    requests = with_account_keys(key_rows.select("source_file", "line_no", "server", "login", *carry))
-    joined = enrich_left_join(
-        requests, accounts, shards=shards, hot_key_rows=hot_key_rows, rows_per_salt=rows_per_salt
+    labelled = enrich(
+        key_rows, accounts, shards, carry=carry, hot_key_rows=hot_key_rows, rows_per_salt=rows_per_salt
     )
-    labelled = enrichment_status(joined).drop(MATCHED)
     return index_in_order(labelled, "source_file", "line_no", "row_index")
 
 

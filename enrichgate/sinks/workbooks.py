@@ -9,9 +9,11 @@ never as formulas.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Sequence
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,6 +33,8 @@ def workbook_name(source_file: str) -> str:
 
 
 def _plain(v):
+    if isinstance(v, Decimal):
+        return int(v)
     if v is None or (isinstance(v, float) and pd.isna(v)):
         return None
     if hasattr(v, "item"):
@@ -39,20 +43,28 @@ def _plain(v):
 
 
 def export_workbooks(
-    rows: DataFrame, columns: Sequence[str], *, group_col: str = "source_file", index_col: str = "row_index"
+    rows: DataFrame, columns: Sequence[str] | None, *, group_col: str = "source_file", index_col: str = "row_index"
 ) -> DataFrame:
     """One row per group: ``source_file, file_name, n_rows, content`` (.xlsx bytes).
 
     The first sheet column holds ``index_col`` under an empty header cell,
-    followed by ``columns``; rows are in ``index_col`` order.
+    followed by ``columns``; rows are in ``index_col`` order.  Without ``columns`` each group has those of the
+    JSON objects in its column ``record``.
     """
-    columns = list(columns)
-    header = [None, *columns]
     ship_package(rows.sparkSession)
+    # pandas would turn whole numbers beside nulls into floats, which can't hold them all.
+    kinds = dict(rows.dtypes)
+    chosen = ["record"] if columns is None else [c for c in columns if c != group_col]
+    whole = [F.col(c).cast("decimal(20,0)").alias(c) if kinds[c] == "bigint" else F.col(c) for c in chosen]
 
     def encode_sheet(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(index_col)
-        body = [[_plain(r[index_col]), *[_plain(r[c]) for c in columns]] for r in pdf.to_dict("records")]
+        if columns is None:
+            cells = [json.loads(r) for r in pdf["record"]]
+            header, values = [None, *cells[0]], [r.values() for r in cells]
+        else:
+            header, values = [None, *columns], zip(*(pdf[c] for c in columns))
+        body = [[int(k), *map(_plain, v)] for k, v in zip(pdf[index_col], values)]
         return pd.DataFrame(
             {
                 group_col: [pdf[group_col].iloc[0]],
@@ -63,7 +75,7 @@ def export_workbooks(
         )
 
     sheets = (
-        rows.select(group_col, index_col, *[c for c in columns if c != group_col])
+        rows.select(group_col, index_col, *whole)
         .withColumn("sheet_no", F.floor(F.col(index_col) / F.lit(DATA_ROWS_PER_SHEET)))
         .groupBy(group_col, "sheet_no")
         .applyInPandas(encode_sheet, f"{group_col} string, sheet_no bigint, n_rows bigint, sheet binary")
