@@ -23,7 +23,6 @@ from enrichgate.operators.joins import skew_safe_left_join
 
 PUBLIC_OPERATIONS = ("read_user", "read_item")
 AUTHENTICATED_ONLY = ("read_me",)
-MAX_GRANTS = 100_000
 # Share of log rows sampled to find hot callers.
 PROBE_FRACTION = 0.02
 
@@ -93,15 +92,8 @@ def audit_tokens(
 
 
 def grant_table(grants: DataFrame) -> DataFrame:
-    """The (operation, permissions) grants, checked to be small, ready to broadcast."""
-    rows = grants.select("operation", "permissions").distinct().limit(MAX_GRANTS + 1).collect()
-    if len(rows) > MAX_GRANTS:
-        raise ValueError(f"more than {MAX_GRANTS} role grants")
-    spark = grants.sparkSession
-    return F.broadcast(
-        spark.createDataFrame([(r[0], r[1]) for r in rows], "operation string, permissions string")
-        .withColumn("__granted", F.lit(True))
-    )
+    """The distinct (operation, permissions) grants, marked; Spark broadcasts them while they are small."""
+    return grants.select("operation", "permissions").distinct().withColumn("__granted", F.lit(True))
 
 
 def decide(audited: DataFrame, grants: DataFrame, *, deny_disabled: bool = False) -> DataFrame:

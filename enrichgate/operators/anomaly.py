@@ -1,13 +1,13 @@
 """Anomaly scores for sign-in attempts and daily caller activity.
 
 Scores compare each event with its own principal's history: how often the
-user signs in from that address and at that hour, how many attempts the
-user makes in the surrounding ten minutes, and how many different users the
-address tries that day; for callers, how a day's volume and refusals compare
+user signed in from that address and at that hour on earlier days, how many
+attempts on the user come from that address in the surrounding ten minutes,
+and how many different users the address tries that day; for callers, how a day's volume and refusals compare
 with the caller's other days.
 
 Everything is built from grouped counts joined back to the rows, never from
-per-user ordered windows: one service account may make a large share of all
+per-user windows over attempts: one service account may make a large share of all
 attempts, and a window partitioned by user would put all of it in one task.
 Counts are partially aggregated before their shuffle, and the joins back to
 the rows spread hot keys over several tasks.
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichgate.operators.joins import skew_safe_left_join
@@ -29,6 +29,8 @@ SIGNIN_WEIGHTS = {"address": 0.3, "hour": 0.2, "burst": 0.3, "spray": 0.2}
 BURST_SATURATION = 20
 SPRAY_SATURATION = 20
 SIGNIN_FLAG_AT = 0.6
+# The share that an address or hour counts with on a user's first day.
+NO_HISTORY = 0.5
 # Columns of the sign-in cells: the username with null as '' plus a flag, so nulls group and join.
 USER = "__user"
 NO_USER = "__no_user"
@@ -46,9 +48,10 @@ def signin_scores(attempts: DataFrame) -> DataFrame:
     """Score each distinct attempt for how unusual it is for its user, address and time.
 
     Output per ``attempt_id``: ts, username, client_ip, ``address_share``
-    (share of the user's attempts from this address), ``hour_share`` (share
-    at this UTC hour), ``attempts_10min`` (the user's attempts in the same
-    ten-minute bucket), ``address_users_day`` (distinct usernames tried from
+    (share of the user's attempts on earlier days that came from this
+    address), ``hour_share`` (share at this UTC hour), both null without
+    earlier days, ``attempts_10min`` (attempts on the user from this address
+    in the same ten-minute bucket), ``address_users_day`` (distinct usernames tried from
     the address that UTC day), ``score`` in [0, 1] and ``flagged``.
     Attempts without a username form one group of their own.
 
@@ -78,6 +81,12 @@ def signin_scores(attempts: DataFrame) -> DataFrame:
     def total(keys: list[str], name: str) -> DataFrame:
         return cells.groupBy(*keys).agg(F.sum("n_cell").alias(name))
 
+    def before(keys: list[str], name: str) -> DataFrame:
+        """Attempts on earlier days; the window holds a row for each day, not for each attempt."""
+        earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        daily = total([*keys, "day"], "__n")
+        return daily.select(*keys, "day", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias(name))
+
     user = [USER, NO_USER]
     spray = (
         cells.where(~F.col(NO_USER))
@@ -88,21 +97,22 @@ def signin_scores(attempts: DataFrame) -> DataFrame:
     )
     features = cells
     for table, keys in (
-        (total(user, "n_user"), user),
-        (total([*user, "client_ip"], "n_user_address"), [*user, "client_ip"]),
-        (total([*user, "hour"], "n_user_hour"), [*user, "hour"]),
-        (total([*user, "bucket"], "attempts_10min"), [*user, "bucket"]),
+        (before(user, "n_user"), [*user, "day"]),
+        (before([*user, "client_ip"], "n_user_address"), [*user, "client_ip", "day"]),
+        (before([*user, "hour"], "n_user_hour"), [*user, "hour", "day"]),
+        (total([*user, "client_ip", "bucket"], "attempts_10min"), [*user, "client_ip", "bucket"]),
         (spray, ["client_ip", "day"]),
     ):
         features = skew_safe_left_join(features, table, keys, probe=cells.select(*keys))
     joined = skew_safe_left_join(rows, features.drop("n_cell"), cell_keys)
-    address_share = F.col("n_user_address") / F.col("n_user")
-    hour_share = F.col("n_user_hour") / F.col("n_user")
+    known = F.col("n_user") > 0
+    address_share = F.when(known, F.coalesce("n_user_address", F.lit(0)) / F.col("n_user"))
+    hour_share = F.when(known, F.coalesce("n_user_hour", F.lit(0)) / F.col("n_user"))
     users_day = F.coalesce(F.col("address_users_day"), F.lit(0))
     w = SIGNIN_WEIGHTS
     score = (
-        F.lit(w["address"]) * (F.lit(1.0) - address_share)
-        + F.lit(w["hour"]) * (F.lit(1.0) - hour_share)
+        F.lit(w["address"]) * (F.lit(1.0) - F.coalesce(address_share, F.lit(NO_HISTORY)))
+        + F.lit(w["hour"]) * (F.lit(1.0) - F.coalesce(hour_share, F.lit(NO_HISTORY)))
         + F.lit(w["burst"]) * _saturating(F.col("attempts_10min"), BURST_SATURATION)
         + F.lit(w["spray"]) * _saturating(F.greatest(users_day, F.lit(1)), SPRAY_SATURATION)
     )
@@ -128,8 +138,8 @@ def caller_day_scores(decided: DataFrame) -> DataFrame:
     ``n_operations``, ``n_addresses``, ``days_active``, ``baseline_mean`` and
     ``baseline_std`` of the caller's requests per active day on its other
     days (null with fewer than two other days), ``z_requests``,
-    ``forbidden_share``, ``new_operations`` (operations not used on any other
-    day), ``score`` in [0, 1] and ``flagged``.
+    ``forbidden_share``, ``new_operations`` (operations first used on this
+    day, none on the caller's first day), ``score`` in [0, 1] and ``flagged``.
     """
     calls = decided.where(F.col("username").isNotNull()).withColumn("day", F.to_date("ts"))
     daily = calls.groupBy("username", "day").agg(
@@ -143,12 +153,10 @@ def caller_day_scores(decided: DataFrame) -> DataFrame:
         F.sum("n_requests").alias("__sum"),
         F.sum(F.col("n_requests") * F.col("n_requests")).alias("__sumsq"),
     )
-    # Operations a caller used on exactly one day are new on that day.
-    op_days = calls.select("username", "operation", "day").distinct()
-    single = op_days.groupBy("username", "operation").agg(
-        F.count(F.lit(1)).alias("__op_days"), F.min("day").alias("day")
-    ).where(F.col("__op_days") == 1)
-    new_ops = single.groupBy("username", "day").agg(F.count(F.lit(1)).alias("new_operations"))
+    first_use = calls.groupBy("username", "operation").agg(F.min("day").alias("day"))
+    first_day = daily.groupBy("username").agg(F.min("day").alias("__first"))
+    new_ops = first_use.join(first_day, "username").where(F.col("day") > F.col("__first")).groupBy("username", "day")
+    new_ops = new_ops.agg(F.count(F.lit(1)).alias("new_operations"))
     scored = daily.join(history, ["username"]).join(new_ops, ["username", "day"], "left")
     others = F.col("days_active") - F.lit(1)
     mean = (F.col("__sum") - F.col("n_requests")) / others

@@ -5,8 +5,9 @@ key (a house account, say) is named by a third of all requests, the task
 that owns that key does a third of the work.  :func:`skew_safe_left_join`
 finds such keys with one partially aggregated count, spreads their left rows
 over ``salts`` buckets with a deterministic hash, and copies only the
-matching right rows into every bucket.  All other keys join as usual, so
-results are exactly those of a plain left join.
+matching right rows into every bucket.  Rows with a null key match nothing and are
+spread by their other columns.  All other keys join as usual, so results are
+exactly those of a plain left join.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 
 SALT = "__salt"
 N_SALTS = "__n_salts"
+# Buckets for rows with a null key.
+NULL_KEY_SALTS = 1 << 20
 
 
 def hot_keys(
@@ -28,14 +31,15 @@ def hot_keys(
     *,
     min_rows: int,
     rows_per_salt: int,
-    max_keys: int = 1000,
+    max_keys: int = 10_000,
     fraction: float = 1.0,
 ) -> DataFrame | None:
     """Keys with at least ``min_rows`` rows, with a salt count for each.
 
     ``df`` may be a sample holding ``fraction`` of the rows; counts are then
-    scaled up.  The result holds at most ``max_keys`` rows (the heaviest), so
-    it is safe to broadcast.  Returns None when no key is hot.
+    scaled up.  The result holds the ``max_keys`` heaviest at most, so it is
+    safe to broadcast; any further key has less than a ``max_keys``-th of all
+    rows and needs no splitting.  Returns None when no key is hot.
     """
     scale = 1.0 / fraction
     counts = (
@@ -63,7 +67,7 @@ def skew_safe_left_join(
     *,
     hot_key_rows: int = 200_000,
     rows_per_salt: int = 100_000,
-    max_hot_keys: int = 1000,
+    max_hot_keys: int = 10_000,
     probe: DataFrame | None = None,
     probe_fraction: float = 1.0,
 ) -> DataFrame:
@@ -83,16 +87,18 @@ def skew_safe_left_join(
         max_keys=max_hot_keys,
         fraction=probe_fraction if probe is not None else 1.0,
     )
+    left_cols = left.columns
+    content = F.xxhash64(*[F.col(c) for c in left_cols])
+    no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    no_key_salt = F.when(no_key, F.pmod(content, F.lit(NULL_KEY_SALTS)))
+    none = F.lit(0).cast("bigint")
     if hot is None:
-        return left.join(right, keys, "left")
+        salted = left.withColumn(SALT, F.coalesce(no_key_salt, none))
+        joined = salted.join(right.withColumn(SALT, none), keys + [SALT], "left")
+        return joined.select(*left_cols, *[c for c in right.columns if c not in keys])
     hot_b = F.broadcast(hot)
-    left_cols = left.columns
     salted_left = left.join(hot_b, keys, "left").withColumn(
-        SALT,
-        F.when(
-            F.col(N_SALTS).isNotNull(),
-            F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), F.col(N_SALTS)),
-        ).otherwise(F.lit(0).cast("bigint")),
+        SALT, F.coalesce(no_key_salt, F.pmod(content, F.col(N_SALTS)), none)
     ).drop(N_SALTS)
     salted_right = right.join(hot_b, keys, "left").withColumn(
         SALT,

@@ -14,7 +14,6 @@ from enrichgate.functions.keys import coerce_signed_login
 from enrichgate.functions.tokens import claimed_subject
 from enrichgate.operators import access as A
 from enrichgate.operators.joins import skew_safe_left_join
-from enrichgate.sources.shards import configured_shards
 from enrichgate.sources.tables import ACCOUNT_COLUMNS, read_table
 
 # Signing key of the bundled sample tables; callers pass their own key.
@@ -243,16 +242,18 @@ def account_lookup_rate(spark: SparkSession, folder: str, key: str = DEFAULT_SIG
     """Account lookups per authenticated caller and hour: how many, how many refused, how many distinct accounts.
 
     A caller who walks through many distinct accounts within an hour is
-    scraping the account tables.  An account is a (shard alias, account
-    number) pair; lookups whose number is not an integer count as lookups but
-    name no account.  Only lookup requests are read (the filter reaches the
+    scraping the account tables.  An account is a (shard, account
+    number) pair, whichever alias names the shard, and an unknown alias stands for a shard of
+    its own; lookups without an integer number count as lookups but name no account.  Only lookup requests are read (the filter reaches the
     scan); the counts are partially aggregated per (caller, hour), so a busy
     caller's rows spread over its hours and map-side combining.
     """
     log = _log(spark, folder, "account_lookup")
     users = read_table(spark, folder, "users")
     audited = A.audit_tokens(log, users, key, user_columns=["permissions", "disabled"])
-    decided = A.decide(audited, read_table(spark, folder, "role_grants"))
+    decided = A.decide(audited, read_table(spark, folder, "role_grants")).withColumnRenamed("server", "alias")
+    decided = decided.join(alias_table(read_table(spark, folder, "shard_aliases")), "alias", "left")
+    decided = decided.withColumn("server", F.coalesce("server", "alias"))
     login = coerce_signed_login(F.col("target"))
     account = F.when(login.isNotNull() & F.col("server").isNotNull(), F.struct(F.col("server"), login))
     return (
@@ -322,9 +323,8 @@ def shard_alias_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alias_table(shard_aliases: DataFrame) -> DataFrame:
-    """The alias → shard map, checked to be configuration-sized and broadcast."""
-    configured_shards(shard_aliases)
-    return F.broadcast(shard_aliases.select("alias", "server").where(F.col("alias").isNotNull()))
+    """The alias → shard map; Spark broadcasts it while it is small."""
+    return shard_aliases.select("alias", "server").where(F.col("alias").isNotNull())
 
 
 def _answer_lookups(spark: SparkSession, folder: str, requests: DataFrame, answered: F.Column) -> DataFrame:
@@ -576,8 +576,8 @@ l AS (
               THEN TRY_CAST(trim(target, ' ' || chr(9)) AS BIGINT) END AS login
   FROM r WHERE authed AND operation = 'account_lookup')
 SELECT caller, hour, count(*) AS n_lookups, count(*) FILTER (WHERE decision <> 'ok') AS n_refused,
-       count(DISTINCT CASE WHEN alias IS NOT NULL AND login IS NOT NULL THEN alias || ':' || login END) AS n_accounts
-FROM l GROUP BY caller, hour
+       count(DISTINCT coalesce(a.server, alias) || ':' || login) AS n_accounts
+FROM l LEFT JOIN shard_aliases a USING (alias) GROUP BY caller, hour
 """
 
 FORBIDDEN_CALLERS_SQL = f"""

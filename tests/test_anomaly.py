@@ -32,15 +32,19 @@ def test_signin_features_match_pandas(spark):
     p["hour"] = p["ts"].dt.hour
     p["bucket"] = p["ts"].dt.floor("10min")
     p["day"] = p["ts"].dt.date
-    n_user = p.groupby("user")["attempt_id"].transform("count")
-    p["address_share"] = p.groupby(["user", "client_ip"])["attempt_id"].transform("count") / n_user
-    p["hour_share"] = p.groupby(["user", "hour"])["attempt_id"].transform("count") / n_user
-    p["attempts_10min"] = p.groupby(["user", "bucket"])["attempt_id"].transform("count")
+
+    def share(row, col):
+        before = p[(p["user"] == row["user"]) & (p["day"] < row["day"])]
+        return (before[col] == row[col]).mean() if len(before) else math.nan
+
+    p["address_share"] = [share(r, "client_ip") for _, r in p.iterrows()]
+    p["hour_share"] = [share(r, "hour") for _, r in p.iterrows()]
+    p["attempts_10min"] = p.groupby(["user", "client_ip", "bucket"])["attempt_id"].transform("count")
     named = p[p["username"].notna()]
     spray = named.groupby(["client_ip", "day"])["username"].nunique().rename("address_users_day")
     p = p.join(spray, on=["client_ip", "day"]).set_index("attempt_id").sort_index()
     for col in ["address_share", "hour_share", "attempts_10min", "address_users_day"]:
-        assert got[col].astype(float).round(9).tolist() == p[col].astype(float).round(9).tolist(), col
+        assert got[col].astype(float).round(9).fillna(-1).tolist() == p[col].astype(float).round(9).fillna(-1).tolist(), col
     assert got["score"].between(0, 1).all()
 
 
@@ -67,3 +71,19 @@ def test_caller_day_baseline_leaves_the_day_out(spark):
     assert got[3]["new_operations"] == 1 and got[0]["new_operations"] == 0
     assert got[3]["flagged"] and not got[1]["flagged"]
     assert math.isclose(got[3]["forbidden_share"], 20 / 40)
+
+
+def test_an_attack_from_a_new_address_is_flagged_and_normal_sign_ins_are_not(spark):
+    base = dt.datetime(2026, 3, 1, 9)
+    usual = [(k, base + dt.timedelta(days=k, minutes=7 * k), "ann", "pw", "10.0.0.1") for k in range(20)]
+    attack = [(100 + k, base + dt.timedelta(days=19, hours=5, seconds=k // 4), "ann", "guess", "10.9.9.9") for k in range(1000)]
+    df = spark.createDataFrame(usual + attack, "attempt_id bigint, ts timestamp_ntz, username string, password string, client_ip string")
+    flagged = {r["attempt_id"] for r in signin_scores(df).where("flagged").collect()}
+    assert flagged == {r[0] for r in attack}
+
+
+def test_an_operation_is_new_on_its_first_day_only(spark):
+    base = dt.datetime(2026, 3, 1, 12)
+    rows = [(d, base + dt.timedelta(days=d), "carol", "export_all" if d >= 3 else "read_me", "ok", "10.0.0.1") for d in range(6)]
+    df = spark.createDataFrame(rows, "request_id bigint, ts timestamp_ntz, username string, operation string, status string, client_ip string")
+    assert {r["day"].day: r["new_operations"] for r in caller_day_scores(df).collect()} == {1: 0, 2: 0, 3: 0, 4: 1, 5: 0, 6: 0}
