@@ -24,6 +24,8 @@ from enrichgate.operators.joins import skew_safe_left_join
 PUBLIC_OPERATIONS = ("read_user", "read_item")
 AUTHENTICATED_ONLY = ("read_me",)
 # Share of log rows sampled to find hot callers.
+# Tasks over which equal pairs of username and password are spread.
+PAIR_TASKS = 8
 PROBE_FRACTION = 0.02
 
 
@@ -137,9 +139,8 @@ def login_outcomes(
     refused on the JVM side first.  Unknown users and wrong passwords get the
     same status.
 
-    A streaming caller deduplicates with a watermark itself and passes
-    ``deduplicate=False``; it also passes ``skew_safe=False``, since finding
-    hot usernames needs a finished input.
+    A caller that has left out repeated attempts itself passes ``deduplicate=False``.
+    Finding hot usernames needs a finished input, so streams pass ``skew_safe=False``.
     """
     distinct = attempts.dropDuplicates(["attempt_id"]) if deduplicate else attempts
     directory = users.select(
@@ -150,10 +151,9 @@ def login_outcomes(
     else:
         joined = distinct.join(directory, ["username"], "left")
     if not joined.isStreaming:
-        # A hash of the key, not the key itself: the input is already partitioned
-        # by attempt_id, so a repartition on it would be dropped as redundant and
-        # adaptive execution would then merge the small partitions into one task.
-        spread = F.xxhash64(F.col("attempt_id"))
+        # Attempts with one name and password meet in a few tasks, where they are
+        # checked once; a busy account is still spread over several.
+        spread = F.xxhash64("username", "password", F.pmod(F.xxhash64("attempt_id"), F.lit(PAIR_TASKS)))
         joined = joined.repartition(bcrypt.hashing_partitions(joined.sparkSession), spread)
     candidate = F.col("__known").isNotNull() & F.col("password").isNotNull() & bcrypt.usable_hash(F.col("__hash"))
     # Rows that cannot verify pass a null hash, so Python returns at once for

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from enrichgate.sources.shards import configured_shards
 from enrichgate.session import work_folder
 from enrichgate.sinks.workbooks import export_workbooks, write_files
 from enrichgate.sources import uploads as U
-from enrichgate.sources.tables import ENRICH_COLUMNS, read_table
+from enrichgate.sources.tables import ENRICH_COLUMNS, read_if_written, read_table
 
 REPORT = "path string, run int, n_rows bigint, status string, reason string"
 ROWS = "source_file string, line_no bigint, status string, record string, row_index bigint, run int"
@@ -39,12 +38,7 @@ def enriched_records(parsed: DataFrame, accounts: DataFrame, shards: Iterable[st
 
 def report(spark: SparkSession, out: str) -> DataFrame:
     """Every file handled so far: its run, number of key rows (null if rejected), status and reason."""
-    try:
-        return spark.read.schema(REPORT).parquet(f"{out}/report")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], REPORT)
+    return read_if_written(spark, f"{out}/report", REPORT)
 
 
 def export_inbox(files: DataFrame, accounts: DataFrame, shards: Iterable[str], out: str) -> DataFrame:
