@@ -112,11 +112,13 @@ def distinct_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_records(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Every account row as a JSON object that keeps null members."""
-    records = to_json_records(read_table(spark, folder, "accounts"))
-    if path is not None:
-        records.write.mode("overwrite").text(path)
-    return records
+    """Every account row as a JSON object that keeps null members.
+
+    The objects are written as JSON lines to ``path``, by default a fresh folder of the shared work folder.
+    """
+    path = path or work_folder(spark, "json-records")
+    to_json_records(read_table(spark, folder, "accounts")).write.mode("overwrite").text(path)
+    return spark.read.text(path).withColumnRenamed("value", "record")
 
 
 # Reference SQL (DuckDB) for the enrichment jobs, used by the tests to check

@@ -37,11 +37,3 @@ def record_column(df: DataFrame, columns: Sequence[str] | None = None) -> Column
 def json_records(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One ``record`` string per row."""
     return df.select(record_column(df, columns).alias("record"))
-
-
-def write_json_lines(df: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> None:
-    """Write rows as JSON lines (null members kept), optionally one folder per key."""
-    writer = df.write.mode("overwrite").option("ignoreNullFields", "false")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.json(path)

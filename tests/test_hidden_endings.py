@@ -11,6 +11,7 @@ from enrichgate.functions.keys import coerce_login, coerce_signed_login
 from enrichgate.functions.tokens import is_base64url_segment
 from enrichgate.operators.joins import skew_safe_left_join
 from enrichgate.plans import inbox
+from enrichgate.plans import uploads as upload_jobs
 from enrichgate.session import work_folder
 from enrichgate.sources import shards, uploads
 
@@ -89,3 +90,11 @@ def test_broken_workbook_leaves_other_files_readable(spark):
     files = inbox_files(spark, {"a.csv": b"server,login\ns,7\n", "d.xlsx": b"PK broken"})
     assert [r.source_file for r in uploads.parse_uploads(files).collect()] == ["a.csv"]
     assert {r.path: r.reason for r in uploads.count_upload_rows(files).collect()} == {"a.csv": None, "d.xlsx": "unreadable"}
+
+
+def test_echo_writes_records_and_rejected_files(spark, small_folder):
+    path = work_folder(spark, "echo-test")
+    rows = upload_jobs.upload_echo_records(spark, small_folder, path)
+    assert spark.read.text(f"{path}/records").count() == rows.count() > 0
+    counted = upload_jobs.batch_row_counts(spark, small_folder)
+    assert spark.read.json(f"{path}/rejected").count() == counted.where("status = 'invalid'").count() > 0
