@@ -44,17 +44,30 @@ def report(spark: SparkSession, out: str) -> DataFrame:
 def export_inbox(files: DataFrame, accounts: DataFrame, shards: Iterable[str], out: str) -> DataFrame:
     """Handle every file of the inbox that ``out`` doesn't report yet, and return the rows of all runs.
 
-    A run writes rows (``rows``), JSON lines in a folder for each file (``records``) and a workbook for each file
-    (``workbooks``).  Its report comes last: a run that was stopped has none, so the next run has the same number
+    The report of a run comes last: a run that was stopped has none, so the next run has the same number
     and replaces what it left.
     """
     spark = files.sparkSession
     done = report(spark, out)
     run = done.agg(F.coalesce(F.max("run") + 1, F.lit(0))).first()[0]
-    fresh = files.join(done.select("path"), "path", "left_anti")
+    export_files(files.join(done.select("path"), "path", "left_anti"), accounts, shards, out, run)
+    return exported_rows(spark, out)
 
+
+def exported_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The enriched rows of every run so far."""
+    return read_if_written(spark, f"{out}/rows", ROWS)
+
+
+def export_files(files: DataFrame, accounts: DataFrame, shards: Iterable[str], out: str, run: int) -> None:
+    """Enrich all of ``files`` as run number ``run``; the same run done again replaces what it wrote.
+
+    A run writes rows (``rows``), JSON lines in a folder for each file (``records``), a workbook for each file
+    (``workbooks``) and a report with the reason for every file that was rejected or couldn't be read.
+    """
+    spark = files.sparkSession
     parts = f"{out}/parsed/run={run}"
-    U.parse_whole_rows(fresh, ENRICH_COLUMNS).write.mode("overwrite").parquet(parts)
+    U.parse_whole_rows(files, ENRICH_COLUMNS).write.mode("overwrite").parquet(parts)
     parsed = spark.read.parquet(parts)
     rows = enriched_records(parsed.where("line_no is not null"), accounts, shards)
     target = f"{out}/rows/run={run}"
@@ -64,13 +77,12 @@ def export_inbox(files: DataFrame, accounts: DataFrame, shards: Iterable[str], o
     write_files(export_workbooks(rows, None), f"{out}/workbooks")
 
     counted = parsed.groupBy(F.col("source_file").alias("path")).agg(F.count("line_no").alias("n"), F.max("reason").alias("unread"))
-    told = U.triage(fresh).join(counted, "path", "left")
+    told = U.triage(files).join(counted, "path", "left")
     why = F.coalesce("reason", "unread")
     told.select(
         "path", F.when(why.isNull(), F.coalesce("n", F.lit(0))).alias("n_rows"),
         F.when(why.isNull(), "ok").otherwise("invalid").alias("status"), why.alias("reason"),
     ).write.mode("overwrite").parquet(f"{out}/report/run={run}")
-    return spark.read.schema(ROWS).parquet(f"{out}/rows")
 
 
 def enrich_upload_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from enrichgate.plans import changes
 from enrichgate.session import work_folder
+from tests.conftest import duckdb_views, row_bag
 
 
 def test_refresh_twice_gives_the_same_table(spark, small_folder):
@@ -16,3 +19,20 @@ def test_second_run_exports_nothing(spark, small_folder):
     out = work_folder(spark, "reprocessing-test")
     assert changes.upload_reprocessing(spark, small_folder, out).count() > 0
     assert changes.upload_reprocessing(spark, small_folder, out).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["small_folder", "odd_folder"])
+def test_exports_are_rebuilt_as_of_their_version(spark, folder, request):
+    folder = request.getfixturevalue(folder)
+    got = changes.exports_as_of(spark, folder).toPandas()
+    want = duckdb_views(folder).execute(changes.EXPORTS_AS_OF_SQL).df()
+    assert row_bag(got, got.columns) == row_bag(want, got.columns)
+
+
+def test_states_are_carried_over_blocks_of_versions(spark):
+    feed = "version bigint, server string, login bigint, deleted boolean, group string, name string, currency string, balance double, equity double"
+    history = [(v, "a", 1, v == 13, None, f"v{v}", "USD", 1.0, None) for v in (3, 4, 13, 31, 31)]
+    asked = spark.createDataFrame([("a", 1, v) for v in (2, 3, 9, 12, 14, 29, 31, 99)], "server string, login bigint, account_version bigint")
+    got = changes.states_as_of(asked, spark.createDataFrame(history, feed), block_versions=5).collect()
+    names = {r["account_version"]: r["state"] and r["state"]["name"] for r in got}
+    assert names == {2: None, 3: "v3", 9: "v4", 12: "v4", 14: "v13", 29: "v13", 31: "v31", 99: "v31"}
