@@ -1,11 +1,7 @@
 """One-pass sketches: heavy hitters, distinct counts and quantiles.
 
-* Heavy hitters: each task counts keys exactly over its own rows and keeps
-  only keys above ``epsilon`` times its row count, together with that count
-  (a mergeable local summary).  Summing the summaries undercounts any key by
-  at most ``epsilon`` times the total, so every key above ``share`` appears
-  and estimates are within ``epsilon``.  Only the summaries, at most
-  ``1/epsilon`` keys per task, are shuffled.
+* Heavy hitters use Spark's frequent-items sketch, which overestimates a key by
+  a bounded share of all rows, so every key above the wanted share appears.
 * Distinct counts use HLL sketches that merge on the map side.
 * Quantiles use Spark's ``percentile_approx`` with an explicit accuracy.
 """
@@ -14,60 +10,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from enrichgate.session import ship_package
-
-TOTAL = "__total"
-
-
-def heavy_hitters(df: DataFrame, keys: Sequence[str], *, share: float = 0.01, epsilon: float = 0.0005) -> DataFrame:
+def heavy_hitters(df: DataFrame, keys: Sequence[str], *, share: float = 0.01, tracked: int = 65_536) -> DataFrame:
     """Keys holding at least ``share`` of the rows, with ``est_share``.
 
-    Keys below ``share - 2 * epsilon`` never appear; ``est_share`` is within
-    ``epsilon`` of the true share.  One pass over ``df``.
+    Each task tracks at most ``tracked`` keys, and only these summaries are merged.  Estimates are within
+    ``3.5 / tracked`` of the true share, and keys further than that below ``share`` don't appear.
     """
-    keys = list(keys)
-    ship_package(df.sparkSession)
-    key_schema = df.select(*keys).schema
-    out_schema = T.StructType(
-        list(key_schema.fields)
-        + [T.StructField("__count", T.LongType(), False), T.StructField("__is_total", T.BooleanType(), False)]
-    )
-
-    def local_summary(batches):
-        counts = None
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            if len(pdf) == 0:
-                continue
-            vc = pdf.groupby(keys, dropna=False, sort=False).size()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is not None and total:
-            kept = counts[counts > epsilon * total].reset_index(name="__count")
-            kept["__count"] = kept["__count"].astype("int64")
-            kept["__is_total"] = False
-            yield kept[keys + ["__count", "__is_total"]]
-        marker = {k: [None] for k in keys}
-        marker.update({"__count": [total], "__is_total": [True]})
-        yield pd.DataFrame(marker)[keys + ["__count", "__is_total"]]
-
-    summaries = df.select(*keys).mapInPandas(local_summary, out_schema)
-    merged = summaries.groupBy(*keys, "__is_total").agg(F.sum("__count").alias("__count"))
-    # The grand total is one row, joined to every candidate on a constant key.
-    total = merged.where(F.col("__is_total")).agg(F.sum("__count").alias(TOTAL)).withColumn("__one", F.lit(1))
-    candidates = (
-        merged.where(~F.col("__is_total")).withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-    )
-    # Lower bound plus half the worst-case undercount centres the estimate.
-    est = (F.col("__count") + F.lit(epsilon / 2) * F.col(TOTAL)) / F.col(TOTAL)
-    return candidates.select(*keys, est.alias("est_share")).where(
-        F.col("__count") >= F.lit(share - epsilon) * F.col(TOTAL)
+    key = F.struct(*keys)
+    room = int(2 / share)  # at most 1 / share keys can hold that much
+    found = df.select(F.to_json(key).alias("key")).agg(
+        F.expr(f"approx_top_k(key, {room}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
     )
+    counted = found.select("total", F.inline("top")).where(F.col("count") >= F.lit(share) * F.col("total"))
+    parsed = F.from_json("item", df.select(*keys).schema).alias("key")
+    return counted.select(parsed, (F.col("count") / F.col("total")).alias("est_share")).select("key.*", "est_share")
 
 
 def approx_distinct(c, lg_k: int = 14):

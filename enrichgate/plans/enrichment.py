@@ -102,8 +102,7 @@ def shard_ingest(spark: SparkSession, folder: str, path: str | None = None) -> D
     """Load every configured shard into one table partitioned by shard."""
     _, accounts, aliases = _tables(spark, folder)
     target = path or work_folder(spark, "accounts_by_shard")
-    readers = {name: (lambda n=name: S.shard_scan(accounts, n)) for name in S.configured_shards(aliases)}
-    return S.ingest_shards(spark, readers, target)
+    return S.write_shards(accounts.where(F.col("server").isin(S.configured_shards(aliases))), target)
 
 
 def distinct_shards(spark: SparkSession, folder: str) -> DataFrame:

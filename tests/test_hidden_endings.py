@@ -54,7 +54,7 @@ def test_shard_named_by_digits_stays_text(spark):
     frame = spark.createDataFrame([(1, "g")], "login bigint, name string")
     path = work_folder(spark, "digits")
     for _ in range(2):
-        assert [tuple(r) for r in shards.ingest_shards(spark, {"007": lambda: frame}, path).collect()] == [("007", 1, "g")]
+        assert [tuple(r) for r in shards.ingest_shards({"007": lambda: frame}, path).collect()] == [("007", 1, "g")]
 
 
 def inbox_files(spark, contents: dict[str, bytes]):
