@@ -112,9 +112,14 @@ def exported_rows(keys: DataFrame, exports: DataFrame, accounts: DataFrame, chan
     rows = skew_safe_left_join(
         with_account_keys(keys.select("source_file", "line_no", "server", "login", "note")), logged, ["source_file"]
     ).where("export_id is not null")
+    # Several steps read these rows and the states, so both are computed once and written.
+    spark, staged = keys.sparkSession, work_folder(keys.sparkSession, "exported-rows")
+    rows.write.parquet(f"{staged}/rows")
+    rows = spark.read.parquet(f"{staged}/rows")
     at = [*KEYS, "account_version"]
     asked = rows.where(F.col("login").isNotNull() & F.col("server").isin(shards)).select(*at).distinct()
-    states = states_as_of(asked, changes.where(F.col("server").isin(shards)))
+    states_as_of(asked, changes.where(F.col("server").isin(shards))).write.parquet(f"{staged}/states")
+    states = spark.read.parquet(f"{staged}/states")
     changed = states.where(~F.coalesce("state.deleted", F.lit(False)) & F.col("state").isNotNull())
     untouched = states.where("state is null").select(*at).join(accounts.select(*KEYS, *ENRICH_COLUMNS), KEYS)
     then = changed.select(*at, *[F.col("state")[c].alias(c) for c in ENRICH_COLUMNS]).union(
