@@ -2,8 +2,8 @@
 
 Texts become templates: every number, capitalised word and unit turns into a placeholder of its type.  Windows of
 template words are joined by hash, and so are windows of the words themselves in lower case.  Each meeting place of a document and a question is then compared word by word:
-a long run of equal template words is a leak if every changed value was changed alike throughout, or if the run is
-word for word the same.  Everything runs as built-in expressions.
+a long run of equal template words is a leak if each value in it was changed to one other value throughout, or if
+the run is word for word the same.  What stands outside the run doesn't count.  Everything runs as built-in expressions.
 """
 
 from __future__ import annotations
@@ -56,17 +56,19 @@ def hashed_windows(words: Column, stride: int) -> Column:
     return F.when(F.size(words) >= WINDOW, hashed)
 
 
-def longest_run(equal: Column) -> Column:
-    """The most true values in a row in an array of booleans."""
-    marks = F.array_join(F.transform(equal, lambda e: F.when(e, "1").otherwise("0")), "")
-    return F.array_max(F.transform(F.split(marks, "0+"), lambda run: F.length(run)))
+def long_runs(aligned: Column, field: str) -> Column:
+    """The parts of an array of structs, each 12 or longer, in which the boolean ``field`` is true throughout."""
+    breaks = F.transform(F.filter(aligned, lambda a: ~a[field]), lambda a: a["at"])
+    breaks = F.concat(F.array(F.lit(-1)), breaks, F.array(F.size(aligned)))
+    gaps = F.zip_with(breaks, F.slice(breaks, 2, F.size(breaks)), lambda a, b: F.struct((a + 2).alias("start"), (b - a - 1).alias("n")))
+    return F.transform(F.filter(gaps, lambda g: g["n"] >= RUN), lambda g: F.slice(aligned, g["start"], g["n"]))
 
 
 def leaked_questions(texts: DataFrame, questions: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_words`` and ``n_changed`` for each document and question that it holds.
 
     ``texts`` has ``doc_id`` and ``text``, ``questions`` ``item_id`` and ``text``.  ``n_words`` is the longest run
-    of equal words or template words, ``n_changed`` the number of placeholders whose value differs.  Questions of fewer than
+    that makes a leak, ``n_changed`` the number of placeholders in it whose value differs.  Questions of fewer than
     12 words are too short to tell from chance and match nothing, and so do null and empty texts and null ids.
     Repeated rows count once.
     """
@@ -84,28 +86,24 @@ def leaked_questions(texts: DataFrame, questions: DataFrame) -> DataFrame:
     spot = F.sequence(F.greatest(F.lit(1), 1 - F.col("shift")), F.least(F.size("question"), F.size("document") - F.col("shift")))
     aligned = F.transform(
         spot,
-        lambda k: F.struct(
+        lambda k, at: F.struct(
+            at.alias("at"),
             F.element_at("question", k).alias("asked"),
             F.element_at("document", (k + F.col("shift")).cast("int")).alias("found"),
-            F.element_at("question_template", k).alias("kind"),
+            F.element_at("question_template", k).isin("#", "@", "%").alias("slot"),
             (F.element_at("question_template", k) == F.element_at("document_template", (k + F.col("shift")).cast("int"))).alias("alike"),
+            (F.element_at("question_lower", k) == F.element_at("document_lower", (k + F.col("shift")).cast("int"))).alias("same"),
         ),
     )
     pairs = pairs.select("doc_id", "item_id", aligned.alias("aligned"))
-    slots = F.filter("aligned", lambda a: a["alike"] & a["kind"].isin("#", "@", "%"))
-    literal = F.size(F.filter("aligned", lambda a: a["alike"] & ~a["kind"].isin("#", "@", "%")))
+    runs = F.concat(long_runs(F.col("aligned"), "alike"), long_runs(F.col("aligned"), "same"))
+    slots = F.filter("run", lambda a: a["slot"])
     values = F.array_distinct(F.transform(slots, lambda a: F.struct(a["asked"], a["found"])))
-    one_to_one = (F.size(values) == F.size(F.array_distinct(F.transform(slots, lambda a: a["asked"])))) & (
-        F.size(values) == F.size(F.array_distinct(F.transform(slots, lambda a: a["found"])))
-    )
-    judged = pairs.select(
-        "doc_id", "item_id",
-        longest_run(F.transform("aligned", lambda a: a["alike"])).alias("alike"),
-        longest_run(F.transform("aligned", lambda a: F.lower(a["asked"]) == F.lower(a["found"]))).alias("same"),
-        F.size(F.filter(slots, lambda a: a["asked"] != a["found"])).alias("n_changed"),
-        (one_to_one & (literal >= F.size(slots))).alias("consistent"),
-    )
-    leaks = judged.where((F.col("same") >= RUN) | F.col("consistent") & (F.col("alike") >= RUN))
-    found = F.struct(F.greatest("same", "alike").alias("n_words"), (-F.col("n_changed")).alias("kept"))
+    # Two values may become one, but one value never two.
+    one_each = F.size(values) == F.size(F.array_distinct(F.transform(slots, lambda a: a["asked"])))
+    changed = F.size(F.filter(slots, lambda a: F.lower(a["asked"]) != F.lower(a["found"])))
+    same = F.forall("run", lambda a: a["same"])
+    leaks = pairs.select("doc_id", "item_id", F.explode(runs).alias("run")).where(same | one_each & (2 * F.size(slots) <= F.size("run")))
+    found = F.struct(F.size("run").alias("n_words"), (-changed).alias("kept"))
     best = leaks.groupBy("doc_id", "item_id").agg(F.max(found).alias("best"))
     return best.select("doc_id", "item_id", "best.n_words", (-F.col("best.kept")).alias("n_changed"))
