@@ -39,7 +39,15 @@ SENSITIVE = {
 }
 HARMLESS = re.compile(r"(?i)example|change.?me|placeholder|your|dummy|redacted|^(.)\1*$|^(true|false|none|null)$")
 OPERATOR = re.compile(r":=|=>|(?<![=!<>])=(?![=>])|:(?![:=/])")
-VALUE = re.compile(r"""\s?\s?(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][\w.]*(?=\s*[;,)\n]|\s*$))|([^\s"'(){}\[\],;]+))""")
+# A quoted value may stand on a later line; a bare one there must not be a name with a value of its own.
+VALUE = re.compile(
+    r"""\s*+(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)')"""
+    r"""|(?:[^\S\n]*+|\s\s?(?![\w-]+["']?\s*[:=]))(?:([A-Za-z_][\w.]*(?=\s*[;,)\n]|\s*$))|([^\s"'(){}\[\],;]+))"""
+)
+# The type in "name: type = value"; without a blank before "=", only a quoted value tells it from a bare value with "=".
+ONE_TYPE = r"(?:&(?:'\w+\x20+)?(?:mut\x20+)?)?[A-Za-z_][\w.]*+(?:[\[<(][^\n=;{}]*[\])>])?[?!*]?"
+TYPE = re.compile(rf"""[^\S\n]*+{ONE_TYPE}(?:[^\S\n]*\|[^\S\n]*{ONE_TYPE})*(?:[^\S\n]+=(?![=>])|=(?=[^\S\n]*["']))""")
+TYPES_AFTER_NAMES = {"string", "varchar", "text"}  # as in "var name string = value"
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 ENOUGH = 1.0
 
@@ -54,12 +62,14 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def name_before(text: str, at: int) -> str:
-    """The name that ends before position ``at``, past blanks, quotes and closing brackets."""
+    """The name that ends before position ``at``, past blanks, quotes, closing brackets and a type after the name."""
     while at and text[at - 1] in " \t\"'])":
         at -= 1
     end = at
     while at and (text[at - 1].isalnum() or text[at - 1] in "_-$"):
         at -= 1
+    if text[at:end] in TYPES_AFTER_NAMES and at and text[at - 1] in " \t":
+        return name_before(text, at) or text[at:end]
     return text[at:end]
 
 
@@ -68,8 +78,10 @@ def literals(text: str) -> Iterator[tuple[str, int, int]]:
     constants: dict[str, tuple[int, int]] = {}
     at = 0
     while operator := OPERATOR.search(text, at):
-        value = VALUE.match(text, operator.end())
-        at = value.end() if value else operator.end()
+        declared = TYPE.match(text, operator.end()) if operator[0] == ":" else None
+        start = (declared or operator).end()
+        value = VALUE.match(text, start)
+        at = value.end() if value else start
         name = value and name_before(text, operator.start())
         if not name:
             continue

@@ -60,6 +60,23 @@ def test_literals_of_sensitive_names_count_also_through_constants():
     assert secrets.redact(text).startswith('KEY = "[secret]"\n')
 
 
+@pytest.mark.parametrize("before", [
+    "client_pwd: str = ", "apiKey: string = ", "apiKey:string=", "db_pwd: Optional[str] = ", "db_pwd: str | None = ",
+    "let db_pwd: &'static str = ", "var dbPwd string = ", "db_pwd:       ", "db_pwd      =      ", "db_pwd =\n        ",
+    "secrets:\n  db_pwd: ", "pwd:\ndb_pwd: ",
+])
+def test_literals_after_types_and_blanks(before):
+    key = "q8Zr!mP3-xW7"  # made up for the test
+    text = f'{before}"{key}"\n'
+    assert (text.index(key), text.index(key) + len(key), "named") in secrets.secret_spans(text)
+    assert key not in secrets.redact(text)
+
+
+def test_bare_values_with_an_equals_sign_are_no_types():
+    text = "db_pwd: q8ZrmP3xW7=kD93\n"  # made up for the test
+    assert [text[a:b] for a, b, _ in secrets.secret_spans(text)] == ["q8ZrmP3xW7=kD93"]
+
+
 def test_secret_columns(spark):
     docs = spark.createDataFrame([(1, "token = abcdef99", 0), (2, None, 0), (2, "", 0)], "doc_id long, text string, spans int")
     found = secrets.find_secrets(docs).collect()
