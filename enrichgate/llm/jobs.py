@@ -49,10 +49,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more likely each document is under the documents labelled good than under all documents."""
     texts = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("is_target"))
-    # Labels grow with the corpus, so they are never broadcast; hashing them spares a sort of all texts.
-    flagged = texts.join(good.hint("shuffle_hash"), "doc_id", "left")
-    difference = language_model.loss_difference(language_model.count_grams(flagged))
-    return language_model.score(texts, difference)
+    return language_model.score(texts, good.where("is_target").select("doc_id"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

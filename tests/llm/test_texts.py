@@ -5,9 +5,11 @@ All texts, names and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -84,18 +86,47 @@ def test_secret_columns(spark):
     assert [r.text for r in secrets.redact_secrets(docs).orderBy("doc_id", "text").collect()] == ["[secret]", None, ""]
 
 
-def test_letter_models_are_distributions_and_prefer_their_own_texts(spark):
-    rows = [(k, "the cat sat on the mat " * 5, True) for k in range(20)] + [(k, "zxq vwk jjq xzv " * 5, False) for k in range(20, 60)]
-    rows += [(60, None, None), (61, "", True)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
-    counts = language_model.count_grams(docs)
-    dense = np.zeros(language_model.SYMBOLS**language_model.ORDER, np.float32)
-    pdf = counts.toPandas()
-    dense[pdf["gram"]] = pdf["background"]
-    assert np.allclose(np.exp(-language_model.losses(dense)).reshape(-1, 64).sum(axis=1), 1, atol=1e-4)
-    score = {r.doc_id: r.score for r in language_model.score(docs, language_model.loss_difference(counts)).collect()}
-    assert score[0] < 0 < score[30]
+def test_word_models_are_distributions():
+    word, pair = np.array([5, 3, 2, 0]), np.array([2, 1, 0, 0])  # the last stands for every word never seen
+    for prior in (50.0, 0.5):
+        chance = np.exp(-language_model.model_loss(pair, 3, word, 10, prior))
+        assert np.isclose(chance @ [1, 1, 1, 2**32 - 3], 1)
+
+
+def test_word_models_prefer_their_own_texts(spark):
+    rows = [(k, "the cat sat on the mat " * 5) for k in range(20)] + [(k, "zxq vwk jjq xzv " * 5) for k in range(20, 60)]
+    rows += [(60, None), (61, ""), (None, "the cat sat on the mat"), (0, "zxq vwk")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    target = docs.where("doc_id < 20 or doc_id = 61").select("doc_id")
+    got = language_model.score(docs, target).collect()
+    assert sorted(str(r.doc_id) for r in got) == sorted(str(k) for k, _ in rows)
+    score = {r.doc_id: r.score for r in got}
+    assert score[1] < 0 < score[30] and score[None] < 0
     assert score[60] == score[61] == 0
+    assert {r.score for r in language_model.score(docs, target.limit(0)).collect()} == {0}
+    assert language_model.score(docs.limit(0), target).count() == 0
+
+
+def test_word_models_against_plain_counts(spark):
+    """Texts of the same letters in other words or another order, some in a script without blanks."""
+    draw = random.Random(8)
+    good, bad = ["on", "tap", "tea", "山", "川"], ["no", "pat", "eat", "川山", "山山"]
+    texts = [" ".join(draw.choices(good if k % 3 else bad, k=draw.randint(1, 30))) for k in range(60)]
+    flags = [k % 3 > 0 and k % 2 > 0 for k in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    target = spark.createDataFrame([(k,) for k in range(60) if flags[k]], "doc_id long")
+    cut = [["", *re.findall("[a-z]+|[山川]", t), ""] for t in texts]
+    for row in language_model.score(docs, target).collect():
+        others, want, size = [k for k in range(60) if k != row.doc_id], 0.0, None
+        for sign, side in ((-1, others), (1, [k for k in others if flags[k]])):
+            word = Counter(w for k in side for w in cut[k][1:])
+            pair = Counter(p for k in side for p in itertools.pairwise(cut[k]))
+            size = size or word.total()
+            for a, b in itertools.pairwise(cut[row.doc_id]):
+                prior = language_model.PRIOR * word.total() / size
+                want += sign * float(language_model.model_loss(pair[a, b], word[a], word[b], word.total(), prior))
+        assert row.n_symbols == len(cut[row.doc_id]) - 2
+        assert np.isclose(row.score, want / (row.n_symbols + 1))
 
 
 def test_quality_on_held_out_rows(spark):
