@@ -35,12 +35,20 @@ def communication_matrix(partitions: list[int], shards: int, seed: int) -> np.nd
 
 
 def hypergeometric(draw: np.random.Generator, good: int, bad: int, taken: int) -> int:
-    """One hypergeometric draw; from 10^9 rows on, which numpy refuses, its normal limit stands in, rounded."""
+    """One hypergeometric draw for tables of any size, by inversion.
+
+    Chances follow from the ratios of neighbours.  What lies further than 12 standard deviations and 50 from the mean
+    is less likely than the smallest step of a uniform draw.
+    """
     n = good + bad
-    if n < 10**9 or not bad:
-        return int(draw.hypergeometric(good, bad, taken)) if bad else taken
-    mean, spread = taken * good / n, (taken * good / n * bad / n * (n - taken) / max(1, n - 1)) ** 0.5
-    return int(np.clip(round(draw.normal(mean, spread)), max(0, taken - bad), min(good, taken)))
+    mean = taken * good / n
+    reach = 12 * (mean * bad / n * (n - taken) / max(1, n - 1)) ** 0.5 + 50
+    low, high = max(0, taken - bad, int(mean - reach)), min(good, taken, int(mean + reach))
+    k = np.arange(low, high, dtype=np.float64)
+    steps = np.log((good - k) / (k + 1)) + np.log((taken - k) / (bad - taken + k + 1))
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    upto = np.cumsum(np.exp(logs - logs.max()))
+    return low + int(np.searchsorted(upto, draw.random() * upto[-1], "right"))
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 20) -> DataFrame:

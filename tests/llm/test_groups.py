@@ -102,6 +102,17 @@ def test_shards(spark):
     assert shards.shuffle_into_shards(rows.limit(0), 8).count() == 0
 
 
+def test_hypergeometric_draws_follow_their_law_at_every_size():
+    draw, n = np.random.default_rng(4), 20_000
+    for good, bad, taken in ((3, 4, 5), (20, 80, 30), (2 * 10**8, 98 * 10**8, 1), (10**11, 9 * 10**11, 10**6), (5, 0, 3), (7, 2, 9)):
+        got = np.array([shards.hypergeometric(draw, good, bad, taken) for _ in range(n if taken < 100 else 2000)])
+        share, total = good / (good + bad), good + bad
+        variance = taken * share * (1 - share) * (total - taken) / (total - 1)
+        assert got.min() >= max(0, taken - bad) and got.max() <= min(good, taken)
+        assert abs(got.mean() - taken * share) <= 5 * (variance / len(got)) ** 0.5
+        assert abs(got.var() - variance) <= 0.2 * variance
+
+
 def test_leaked_questions(spark):
     question = "If Alice buys 12 apples at 3.50 dollars each and Bob eats 2 of them, how much money did Alice spend on the apples in total?"
     other = question.replace("Bob", "Dave").replace("12", "1,700").replace("3.50 dollars", "4 euros")
