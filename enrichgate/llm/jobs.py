@@ -7,13 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichgate.llm import bpe, decontaminate, language_model, near_duplicates, quality, repeats, secrets, shards, topk
+from enrichgate.llm import (
+    bpe, collocations, decontaminate, language_model, merkle, near_duplicates, packing, quality, repeats, secrets, shards, topk,
+)
 from enrichgate.sources.tables import read_table
 
 
-def tokenizer_content(path: str | None = None) -> str:
-    """Content of a tokenizer file, by default the byte-level one in the folder that TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+def tokenizer_content(name: str = "byte_bpe_50k.json") -> str:
+    """Content of a tokenizer file, given by its path or its name in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -102,3 +104,33 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def sealed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents, one tree for each language, and a trial of it: where the CRC-32 of the id
+    is divisible by 7, one more character is claimed, and only those rows must fail their proof."""
+    docs = read_table(spark, folder, "documents")
+    altered = F.col("n_chars").isNotNull() & (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0)
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(altered, leaf(F.col("n_chars") + 1)).alias("altered"))
+    return merkle.manifest(leaves, "leaf", "lang", "doc_id").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("witness")).cast("binary"), 256).alias("proof_sha256"),
+        merkle.folded(F.coalesce("altered", "leaf"), F.col("witness")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.phrases(read_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of a document in training sequences of 4,096 tokens, with a checksum of its tokens."""
+    pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_content("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "start", F.floor(F.octet_length("token_ids") / 4).alias("length"), F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset",
+    )
