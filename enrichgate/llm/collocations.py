@@ -55,12 +55,12 @@ WITH pieces AS (
   ) WHERE phrase IS NOT NULL GROUP BY ALL HAVING count(*) >= 30
 ), candidates AS (
   SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1
+), cuts AS (
+  SELECT lang, phrase, f, k, array_to_string(words[: k], ' ') AS first, array_to_string(words[k + 1 :], ' ') AS rest
+  FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates)
 ), scored AS (
   SELECT c.lang, c.phrase, c.f AS a, l.f AS l, r.f AS r, (2000000::HUGEINT * c.f // (l.f + r.f))::BIGINT AS score
-  FROM candidates c, range(1, 4) AS cuts(k)
-  JOIN counts l ON l.lang = c.lang AND l.phrase = array_to_string(c.words[: k], ' ')
-  JOIN counts r ON r.lang = c.lang AND r.phrase = array_to_string(c.words[k + 1 :], ' ')
-  WHERE k < c.size
+  FROM cuts c JOIN counts l ON l.lang = c.lang AND l.phrase = c.first JOIN counts r ON r.lang = c.lang AND r.phrase = c.rest
   QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
 ), inside AS (
   SELECT lang, array_to_string(words[i : i + k - 1], ' ') AS phrase, max(f) AS f
