@@ -24,8 +24,8 @@ from enrichgate.session import ship_package, work_folder
 
 LONGEST = 4
 SHARDS = 6
-BATCH_BYTES = 12 << 20
-SLICE_BYTES = 12 << 20  # of text whose phrases one slice adds up
+BATCH_BYTES = 5 << 20
+SLICE_BYTES = 6 << 20  # of text whose phrases one slice adds up
 STOPS = b".,;:!?\n\x0b\x0c\r"  # no phrase crosses one
 STOP = b"\xff"  # stands for them all; UTF-8 has no such byte
 STOP_AT = re.compile(b"[" + re.escape(STOPS) + b"]")
@@ -90,7 +90,8 @@ def spread(data: bytes) -> np.ndarray:
 class Words:
     """The words of a batch of one language: numbers in order of the text, 0 for a stop."""
 
-    def __init__(self, text: bytes, lang: str):
+    def __init__(self, batch: dict):
+        text, lang = pa.decompress(batch["text"], batch["size"], "zstd", asbytes=True), batch["lang"]
         words = text.lower().translate(TO_STOP).replace(STOP, b" " + STOP + b" ").split()
         self.known = [STOP, *(set(words) - {STOP})]
         number = {w: k for k, w in enumerate(self.known)}
@@ -139,7 +140,9 @@ def gather(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal made
         text = b"\n".join(open_texts.pop(lang))
         made += 1
-        row = {"batch": (task << 33) + made, "shard": (task + made) % SHARDS, "lang": lang, "size": sizes.pop(lang), "text": text}
+        packed = pa.compress(text, "zstd", asbytes=True)  # Spark holds, writes and shuffles the batch as it is
+        row = {"batch": (task << 33) + made, "shard": (task + made) % SHARDS, "lang": lang, "size": len(text), "text": packed}
+        del sizes[lang]
         return pa.RecordBatch.from_pylist([row], BATCH)
 
     for frame in rows:
@@ -175,7 +178,7 @@ def phrase_counts(texts: DataFrame, least: int = 30, lang_column: str = "lang",
     def listed(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             for row in frame.to_pylist():
-                grams = np.concatenate([g for _, g in Words(row["text"], row["lang"]).grams(bits)])
+                grams = np.concatenate([g for _, g in Words(row).grams(bits)])
                 grams, times = np.unique(grams, return_counts=True)
                 keys = (grams << np.uint64(room)) + np.minimum(times, support).astype(np.uint64)
                 part = (grams >> np.uint64(bits - slices)).astype(np.int64)
@@ -203,7 +206,7 @@ def phrase_counts(texts: DataFrame, least: int = 30, lang_column: str = "lang",
         grams = [np.cumsum(spread(g), dtype=np.uint64) for g in wanted.sort_by("slice")["grams"].to_pylist()]
         union = np.concatenate([*grams, np.zeros(0, np.uint64)])
         for row in batch.to_pylist():
-            words = Words(row["text"], row["lang"])
+            words = Words(row)
             found = [([b""], [int((words.ids > 0).sum())])]
             for size, (starts, own) in enumerate(words.grams(bits), 1):
                 at = np.minimum(np.searchsorted(union, own), max(0, len(union) - 1))
