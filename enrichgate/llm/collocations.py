@@ -173,14 +173,14 @@ def phrase_counts(texts: DataFrame, least: int = 30, lang_column: str = "lang",
     slices = max(size // SLICE_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()  # as a power of two
     bits = min(56, max(size.bit_length() + 4, slices + 8))
     support = -(-least // SHARDS)
-    room = support.bit_length()
+    room = least.bit_length()
 
     def listed(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             for row in frame.to_pylist():
                 grams = np.concatenate([g for _, g in Words(row).grams(bits)])
                 grams, times = np.unique(grams, return_counts=True)
-                keys = (grams << np.uint64(room)) + np.minimum(times, support).astype(np.uint64)
+                keys = (grams << np.uint64(room)) + np.minimum(times, least).astype(np.uint64)
                 part = (grams >> np.uint64(bits - slices)).astype(np.int64)
                 numbers, starts = np.unique(part, return_index=True)
                 packed = [squeeze(np.diff(k, prepend=np.uint64(0))) for k in np.split(keys, starts[1:])] if len(keys) else []
@@ -191,13 +191,16 @@ def phrase_counts(texts: DataFrame, least: int = 30, lang_column: str = "lang",
 
     def mine(part: pa.Table) -> pa.Table:
         shards, keys = part["shard"].to_numpy(), [np.cumsum(spread(k), dtype=np.uint64) for k in part["keys"].to_pylist()]
-        frequent = []
-        for shard in np.unique(shards):
-            own = np.sort(np.concatenate([keys[k] for k in np.flatnonzero(shards == shard)]))
-            grams = own >> np.uint64(room)
+
+        def summed(keys: list[np.ndarray], enough: int) -> np.ndarray:
+            every = np.sort(np.concatenate(keys))
+            grams = every >> np.uint64(room)
             starts = np.flatnonzero(np.diff(grams, prepend=grams[0] + np.uint64(1)))
-            frequent.append(grams[starts][np.add.reduceat(own & np.uint64((1 << room) - 1), starts) >= support])
-        union = np.unique(np.concatenate(frequent))
+            return grams[starts][np.add.reduceat(every & np.uint64((1 << room) - 1), starts) >= enough]
+
+        frequent = [summed([keys[k] for k in np.flatnonzero(shards == shard)], support) for shard in np.unique(shards)]
+        # What all shards together don't have often enough needs no exact count.
+        union = np.intersect1d(np.unique(np.concatenate(frequent)), summed(keys, least), assume_unique=True)
         found = [np.intersect1d(k >> np.uint64(room), union, assume_unique=True) for k in keys]
         return pa.table({"batch": part["batch"], "slice": part["slice"], "grams": pa.array([squeeze(np.diff(f, prepend=np.uint64(0))) for f in found], pa.binary())})
 
