@@ -10,11 +10,13 @@ counting itself compares words.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,13 +77,13 @@ QUALIFY rank <= 2000
 
 
 def squeeze(values: np.ndarray) -> bytes:
-    """Whole numbers in as few bytes each as the largest takes, all first bytes first, so that they compress well."""
+    """Whole numbers, compressed in as few bytes each as the largest takes, all first bytes first."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return bytes([width]) + zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
 
 
 def spread(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
     out = np.zeros((planes.shape[1], 8), np.uint8)
     out[:, : data[0]] = planes.T
     return out.view("<u8").ravel()
@@ -91,7 +93,7 @@ class Words:
     """The words of a batch of one language: numbers in order of the text, 0 for a stop."""
 
     def __init__(self, batch: dict):
-        text, lang = pa.decompress(batch["text"], batch["size"], "zstd", asbytes=True), batch["lang"]
+        text, lang = zstandard.decompress(batch["text"]), batch["lang"]
         words = text.lower().translate(TO_STOP).replace(STOP, b" " + STOP + b" ").split()
         self.known = [STOP, *(set(words) - {STOP})]
         number = {w: k for k, w in enumerate(self.known)}
@@ -140,7 +142,7 @@ def gather(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal made
         text = b"\n".join(open_texts.pop(lang))
         made += 1
-        packed = pa.compress(text, "zstd", asbytes=True)  # Spark holds, writes and shuffles the batch as it is
+        packed = zstandard.compress(text, 1)  # Spark holds, writes and shuffles the batch as it is
         row = {"batch": (task << 33) + made, "shard": (task + made) % SHARDS, "lang": lang, "size": len(text), "text": packed}
         del sizes[lang]
         return pa.RecordBatch.from_pylist([row], BATCH)
@@ -171,7 +173,7 @@ def phrase_counts(texts: DataFrame, least: int = 30, lang_column: str = "lang",
 
     size = batches.agg(F.sum("size")).first()[0] or 0
     slices = max(size // SLICE_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()  # as a power of two
-    bits = min(56, max(size.bit_length() + 4, slices + 8))
+    bits = min(56, max(size.bit_length() + 1, slices + 8))
     support = -(-least // SHARDS)
     room = least.bit_length()
 
@@ -205,27 +207,43 @@ def phrase_counts(texts: DataFrame, least: int = 30, lang_column: str = "lang",
         return pa.table({"batch": part["batch"], "slice": part["slice"], "grams": pa.array([squeeze(np.diff(f, prepend=np.uint64(0))) for f in found], pa.binary())})
 
     def count(batch: pa.Table, wanted: pa.Table) -> pa.Table:
-        out: dict[str, list] = {"lang": [], "size": [], "phrase": [], "f": []}
         grams = [np.cumsum(spread(g), dtype=np.uint64) for g in wanted.sort_by("slice")["grams"].to_pylist()]
         union = np.concatenate([*grams, np.zeros(0, np.uint64)])
+        out = []
         for row in batch.to_pylist():
             words = Words(row)
-            found = [([b""], [int((words.ids > 0).sum())])]
+            phrases, times = [b""], [np.array([(words.ids > 0).sum()])]
             for size, (starts, own) in enumerate(words.grams(bits), 1):
                 at = np.minimum(np.searchsorted(union, own), max(0, len(union) - 1))
-                found.append(words.counted(starts[union[at] == own] if len(union) else starts[:0], size))
-            for size, (phrases, times) in enumerate(found):
-                out["phrase"] += phrases
-                out["f"] += list(map(int, times))
-                out["size"] += [size] * len(phrases)
-                out["lang"] += [row["lang"]] * len(phrases)
-        return pa.table(out, pa.schema({"lang": pa.string(), "size": pa.int32(), "phrase": pa.binary(), "f": pa.int64()}))
+                some, often = words.counted(starts[union[at] == own] if len(union) else starts[:0], size)
+                phrases += some
+                times.append(often)
+            part = np.fromiter(map(xxhash.xxh3_64_intdigest, phrases), np.uint64, len(phrases)) >> np.uint64(64 - slices)
+            order = np.argsort(part, kind="stable")
+            numbers, starts = np.unique(part[order], return_index=True)
+            for number, own in zip(numbers.tolist(), np.split(order, starts[1:]), strict=True):
+                text = zstandard.compress(b"\n".join([phrases[k] for k in own]), 1)
+                out.append({"lang": row["lang"], "slice": number, "phrases": text, "times": squeeze(np.concatenate(times)[own])})
+        return pa.Table.from_pylist(out, pa.schema({"lang": pa.string(), "slice": pa.int64(), "phrases": pa.binary(), "times": pa.binary()}))
+
+    def add(part: pa.Table) -> pa.Table:
+        total: Counter[bytes] = Counter()
+        for row in part.to_pylist():
+            for phrase, times in zip(zstandard.decompress(row["phrases"]).split(b"\n"), spread(row["times"]).tolist(), strict=True):
+                total[phrase] += times
+        kept = {p: f for p, f in total.items() if f >= least or not p}
+        return pa.table(
+            {"lang": [part["lang"][0].as_py()] * len(kept), "phrase": list(kept), "f": list(kept.values())},
+            pa.schema({"lang": pa.string(), "phrase": pa.binary(), "f": pa.int64()}),
+        )
 
     listing = batches.mapInArrow(listed, "slice long, batch long, shard int, keys binary")
     mined = listing.groupBy("slice").applyInArrow(mine, "batch long, slice long, grams binary")
-    counted = batches.groupBy("batch").cogroup(mined.groupBy("batch")).applyInArrow(count, "lang string, size int, phrase binary, f long")
-    summed = counted.groupBy("lang", "size", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("f").alias("f"))
-    return summed.where((F.col("f") >= least) | (F.col("size") == 0))
+    counted = batches.groupBy("batch").cogroup(mined.groupBy("batch")).applyInArrow(count, "lang string, slice long, phrases binary, times binary")
+    summed = counted.groupBy("lang", "slice").applyInArrow(add, "lang string, phrase binary, f long")
+    phrase = F.col("phrase").cast("string")
+    words = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
+    return summed.select("lang", words.alias("size"), phrase.alias("phrase"), "f")
 
 
 def phrases(
