@@ -147,7 +147,9 @@ def login_outcomes(
         F.col("username"), F.col("hashed_password").alias("__hash"), F.lit(True).alias("__known")
     )
     if skew_safe:
-        joined = skew_safe_left_join(distinct, directory, ["username"])
+        # Busy usernames show in a sample of the raw log, which needs no deduplication.
+        sample = attempts.sample(fraction=PROBE_FRACTION, seed=17)
+        joined = skew_safe_left_join(distinct, directory, ["username"], probe=sample, probe_fraction=PROBE_FRACTION)
     else:
         joined = distinct.join(directory, ["username"], "left")
     if not joined.isStreaming:

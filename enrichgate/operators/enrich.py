@@ -20,6 +20,8 @@ from enrichgate.sources.tables import ENRICH_COLUMNS
 
 KEYS = ["server", "login"]
 MATCHED = "__matched"
+# Rows of a hot key that the sample which finds such keys should hold.
+SAMPLED_ROWS = 2_000
 
 
 def with_account_keys(key_rows: DataFrame, login_col: str = "login", out_col: str = "login") -> DataFrame:
@@ -59,8 +61,10 @@ def enrich_left_join(
     shards outside ``shards`` never match.  Null keys never match.
     """
     right = restrict_to_shards(accounts, shards).select(*KEYS, *columns).withColumn(MATCHED, F.lit(True))
+    fraction = min(1.0, SAMPLED_ROWS / hot_key_rows)
     joined = skew_safe_left_join(
-        requests, right, KEYS, hot_key_rows=hot_key_rows, rows_per_salt=rows_per_salt
+        requests, right, KEYS, hot_key_rows=hot_key_rows, rows_per_salt=rows_per_salt,
+        probe=requests if fraction == 1 else requests.sample(fraction=fraction, seed=17), probe_fraction=fraction,
     )
     return joined.withColumn(MATCHED, F.coalesce(F.col(MATCHED), F.lit(False)))
 

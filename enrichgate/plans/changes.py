@@ -9,7 +9,7 @@ from enrichgate.operators.enrich import KEYS, MATCHED, enrich, enrichment_status
 from enrichgate.operators.joins import skew_safe_left_join
 from enrichgate.plans.enrichment import ENRICHED_COLUMNS
 from enrichgate.session import work_folder
-from enrichgate.sources.shards import configured_shards
+from enrichgate.sources.shards import configured_shards, shard_folder, write_shards, written_shards
 from enrichgate.sources.tables import ACCOUNT_COLUMNS, ENRICH_COLUMNS, read_if_written, read_table
 
 EXPORTS = "source_file string, account_version bigint"
@@ -32,19 +32,19 @@ def current_accounts(accounts: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def accounts_refresh(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Apply the change feed to the account table and write it to ``path``, partitioned by ``server``.
+    """Apply the change feed to the account table and write it to ``path``, partitioned by shard.
 
     Shards that ``path`` holds already and that no change names are left as they are.  The table follows from the
     accounts and the whole feed, so a repeated or resumed run writes the same.
     """
     path = path or work_folder(spark, "accounts")
     accounts, changes = read_table(spark, folder, "accounts"), read_table(spark, folder, "account_changes")
-    schema = accounts.select(*ACCOUNT_COLUMNS).schema
     changed = changes.select("server").distinct()
-    settled = read_if_written(spark, path, schema).select("server").distinct().join(changed, "server", "left_anti")
-    table = current_accounts(accounts, changes).join(settled, "server", "left_anti").select(*ACCOUNT_COLUMNS)
-    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("server").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    unwritten = accounts.select("server", shard_folder(F.col("server")).alias("shard")).distinct()
+    unwritten = unwritten.join(written_shards(spark, path), "shard", "left_anti").select("server")
+    due = changed.union(unwritten).distinct()
+    table = current_accounts(accounts, changes).join(due, "server", "left_semi").select(*ACCOUNT_COLUMNS)
+    return write_shards(table, path, due)
 
 
 def outdated_exports(requests: DataFrame, changes: DataFrame, exports: DataFrame) -> DataFrame:

@@ -102,7 +102,8 @@ def shard_ingest(spark: SparkSession, folder: str, path: str | None = None) -> D
     """Load every configured shard into one table partitioned by shard."""
     _, accounts, aliases = _tables(spark, folder)
     target = path or work_folder(spark, "accounts_by_shard")
-    return S.write_shards(accounts.where(F.col("server").isin(S.configured_shards(aliases))), target)
+    shards = S.configured_shards(aliases)
+    return S.write_shards(accounts.where(F.col("server").isin(shards)), target, shards)
 
 
 def distinct_shards(spark: SparkSession, folder: str) -> DataFrame:

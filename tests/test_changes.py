@@ -6,6 +6,7 @@ import pytest
 
 from enrichgate.plans import changes
 from enrichgate.session import work_folder
+from enrichgate.sources.shards import ingest_shards
 from tests.conftest import duckdb_views, row_bag
 
 
@@ -36,3 +37,24 @@ def test_states_are_carried_over_blocks_of_versions(spark):
     got = changes.states_as_of(asked, spark.createDataFrame(history, feed), block_versions=5).collect()
     names = {r["account_version"]: r["state"] and r["state"]["name"] for r in got}
     assert names == {2: None, 3: "v3", 9: "v4", 12: "v4", 14: "v13", 29: "v13", 31: "v31", 99: "v31"}
+
+
+def test_shards_without_accounts_are_emptied(spark, tmp_path):
+    """Accounts and changes are made up for the test; one shard has an empty name."""
+    columns = "login bigint, group string, name string, currency string, balance double, equity double, leverage int, country string, regdate timestamp"
+    values = (None, None, "USD", 1.0, None, 1, None, None)
+    accounts = spark.createDataFrame([(s, 1, *values) for s in ("007", "", "b")], f"server string, {columns}")
+    accounts.write.parquet(f"{tmp_path}/accounts.parquet")
+    feed = f"version bigint, changed_at timestamp, server string, login bigint, deleted boolean, {columns.split(', ', 1)[1]}"
+    table, path = f"{tmp_path}/account_changes.parquet", str(tmp_path / "current")
+    for gone, left in (["c"], ["", "007", "b"]), (["007"], ["", "b"]), (["007", ""], ["b"]):
+        changes_now = [(k, None, s, 1, True, *[None] * 8) for k, s in enumerate(gone)]
+        spark.createDataFrame(changes_now, feed).write.mode("overwrite").parquet(table)
+        assert sorted(r.server for r in changes.accounts_refresh(spark, str(tmp_path), path).collect()) == left
+
+
+def test_reloading_an_empty_shard_removes_its_rows(spark, tmp_path):
+    full = spark.createDataFrame([(1, "g"), (2, None)], "login bigint, group string")
+    path = str(tmp_path / "shards")
+    assert ingest_shards({"a": lambda: full, "": lambda: full}, path).count() == 4
+    assert {r.server for r in ingest_shards({"a": lambda: full.limit(0)}, path).collect()} == {""}
