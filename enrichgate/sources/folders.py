@@ -8,6 +8,7 @@ records that cross from one split into the next are put together.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,6 +23,8 @@ from enrichgate.sources import uploads as U
 
 PARSED = "source_file string, split long, nth long, cells array<string>, piece binary"
 ROWS_AT_ONCE = 20_000
+# Signs that stand for others in a path given to Spark, and how to write them plainly.
+PATTERN_SIGN, ESCAPED = re.compile(r"[][{}*?\\]"), r"\\\g<0>"
 
 
 def _root(spark: SparkSession, folder: str) -> str:
@@ -184,17 +187,33 @@ def csv_key_rows(lines: DataFrame, columns: Sequence[str] = U.KEY_COLUMNS) -> Da
     return rows.select("source_file", "line_no", *map(cell, columns))
 
 
-def read_key_folder(spark: SparkSession, folder: str, columns: Sequence[str] = U.KEY_COLUMNS) -> DataFrame:
-    """Key rows of every ``.csv`` and ``.xlsx`` file in the folder and below, whatever its size.
+def _read(spark: SparkSession, folder: str, suffix: str, paths: Sequence[str] | None, source: str, **options: str) -> DataFrame:
+    """All files in the folder with that suffix, or those among ``paths``, through one of Spark's sources."""
+    reader = spark.read.format(source).options(recursiveFileLookup="true", pathGlobFilter=f"*{suffix}", **options)
+    if paths is None:
+        return reader.load(folder)
+    # Names are taken as they are, so characters that would form a pattern are escaped.
+    return reader.load([f"{folder.rstrip('/')}/{PATTERN_SIGN.sub(ESCAPED, p)}" for p in paths if p.endswith(suffix)])
 
-    ``source_file`` is the path below the folder.  An unreadable workbook gives no rows.
-    """
-    root = _root(spark, folder)
 
-    def reader(suffix: str):
-        return spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", f"*{suffix}")
+def workbooks(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """``path`` below the folder, ``length`` and ``content`` of the ``.xlsx`` files there, or of those among ``paths``."""
+    found = _read(spark, folder, ".xlsx", paths, "binaryFile")
+    return found.withColumn("path", _below(F.col("path"), _root(spark, folder)))
+
 
-    rows = csv_key_rows(reader(".csv").text(folder, lineSep="\n"), columns)
-    rows = rows.withColumn("source_file", _below(_decoded(F.col("source_file")), root))
-    books = reader(".xlsx").format("binaryFile").load(folder).withColumn("path", _below(F.col("path"), root))
-    return rows.union(U.parse_uploads(books, columns, max_bytes=None))
+def read_key_folder(
+    spark: SparkSession, folder: str, columns: Sequence[str] = U.KEY_COLUMNS, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """Key rows of every ``.csv`` and ``.xlsx`` file in the folder and below, whatever its size.
+
+    ``source_file`` is the path below the folder; ``paths`` limits the files to some of these.  An unreadable workbook
+    gives no rows.
+    """
+    rows = spark.createDataFrame([], U.key_row_schema(columns))
+    if paths is None or any(p.endswith(".csv") for p in paths):
+        found = csv_key_rows(_read(spark, folder, ".csv", paths, "text", lineSep="\n"), columns)
+        rows = rows.union(found.withColumn("source_file", _below(_decoded(F.col("source_file")), _root(spark, folder))))
+    if paths is None or any(p.endswith(".xlsx") for p in paths):
+        rows = rows.union(U.parse_uploads(workbooks(spark, folder, paths), columns, max_bytes=None))
+    return rows
