@@ -23,7 +23,7 @@ UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4
 TOKEN = re.compile(rf"[^\W{UNSPACED}]+|\S")
 EDGE = np.array([0x9E3779B97F4A7C15], np.uint64)  # stands between texts
 BATCH_BYTES = 4 << 20
-BUCKET_BYTES = 16 << 20  # of text whose words and pairs one bucket adds up
+BUCKET_BYTES = 5 << 20  # of text whose words and pairs one bucket adds up
 PRIOR = 50.0  # occurrences that the shorter context weighs in the background
 NEW_WORD = 2.0**-32
 
@@ -95,10 +95,14 @@ def score(texts: DataFrame, target: DataFrame, id_column: str = "doc_id", text_c
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
         grams = [np.cumsum(unpack(g), dtype=np.uint64) for g in frame["grams"]]
-        ends = np.cumsum([len(g) for g in grams])[:-1]
-        _, at = np.unique(np.concatenate(grams), return_inverse=True)
-        sums = {c: np.bincount(at, np.concatenate([unpack(x) for x in frame[c]]))[at] for c in ("target", "background")}
-        return pd.DataFrame({"batch": frame["batch"], "bucket": frame["bucket"]} | {c: [pack(x) for x in np.split(s, ends)] for c, s in sums.items()})
+        every = np.unique(np.concatenate(grams))
+        out = {"batch": frame["batch"], "bucket": frame["bucket"]}
+        for column in ("target", "background"):
+            sums = np.zeros(len(every), np.int64)
+            for own, counts in zip(grams, frame[column], strict=True):  # one batch at a time; its grams are distinct
+                sums[np.searchsorted(every, own)] += unpack(counts).astype(np.int64)
+            out[column] = [pack(sums[np.searchsorted(every, own)]) for own in grams]
+        return pd.DataFrame(out)
 
     def judge(frame: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         rows, flags = split(frame)

@@ -7,6 +7,8 @@ literal counts as a secret when its name is sensitive enough and its characters
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 import re
 from collections import Counter
@@ -40,14 +42,22 @@ SENSITIVE = {
 HARMLESS = re.compile(r"(?i)example|change.?me|placeholder|your|dummy|redacted|^(.)\1*$|^(true|false|none|null)$")
 OPERATOR = re.compile(r":=|=>|(?<![=!<>])=(?![=>])|:(?![:=/])")
 # A quoted value may stand on a later line; a bare one there must not be a name with a value of its own.
+# Strings may have a prefix as in f"..." and stand in three quotes.
 VALUE = re.compile(
-    r"""\s*+(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)')"""
-    r"""|(?:[^\S\n]*+|\s\s?(?![\w-]+["']?\s*[:=]))(?:([A-Za-z_][\w.]*(?=\s*[;,)\n]|\s*$))|([^\s"'(){}\[\],;]+))"""
+    r"""\s*+(?:[A-Za-z]{1,2}(?=["']))?(?:\"{3}(.*?)\"{3}|'{3}(.*?)'{3}|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)')"""
+    r"""|(?:[^\S\n]*+|\s\s?(?![\w-]+["']?\s*[:=]))(?:(?P<constant>[A-Za-z_][\w.]*(?=\s*[;,)\n]|\s*$))|([^\s"'(){}\[\],;]+))""",
+    re.DOTALL,
 )
-# The type in "name: type = value"; without a blank before "=", only a quoted value tells it from a bare value with "=".
-ONE_TYPE = r"(?:&(?:'\w+\x20+)?(?:mut\x20+)?)?[A-Za-z_][\w.]*+(?:[\[<(][^\n=;{}]*[\])>])?[?!*]?"
-TYPE = re.compile(rf"""[^\S\n]*+{ONE_TYPE}(?:[^\S\n]*\|[^\S\n]*{ONE_TYPE})*(?:[^\S\n]+=(?![=>])|=(?=[^\S\n]*["']))""")
+MORE = re.compile(r"""\s*+\+\s*+(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)')""")
+JOINT = re.compile(r"""["']\s*\+\s*["']""")
+# The type in "name: type = value", brackets of up to 200 characters included; without a blank before "=", only a quoted value tells it from a bare value with "=".
+ONE_TYPE = r"(?:&(?:'\w+\x20+)?(?:mut\x20+)?)?[A-Za-z_][\w.]*+(?:[\[<(][^\n=;{}]{0,200}[\])>])?[?!*]?"
+TYPE = re.compile(rf"""[^\S\n]*+{ONE_TYPE}(?:[^\S\n]*\|[^\S\n]*{ONE_TYPE}){{0,8}}(?:[^\S\n]+=(?![=>])|=(?=[^\S\n]*["']))""")
 TYPES_AFTER_NAMES = {"string", "varchar", "text"}  # as in "var name string = value"
+ATTRIBUTES = {"key", "name"}
+# Words of a passphrase; only a name that asks for one makes them a secret.
+PASSPHRASE = re.compile(r"\w+(?: \w+){3,}")
+PASSPHRASE_NAMES = {"password", "passwd", "passphrase", "pwd", "pass"}
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 ENOUGH = 1.0
 
@@ -76,7 +86,7 @@ def name_before(text: str, at: int) -> str:
 def literals(text: str) -> Iterator[tuple[str, int, int]]:
     """(name, start, end) of every literal that is assigned to a name, directly or through an earlier constant."""
     constants: dict[str, tuple[int, int]] = {}
-    at = 0
+    at, named, named_end = 0, "", 0
     while operator := OPERATOR.search(text, at):
         declared = TYPE.match(text, operator.end()) if operator[0] == ":" else None
         start = (declared or operator).end()
@@ -86,8 +96,15 @@ def literals(text: str) -> Iterator[tuple[str, int, int]]:
         if not name:
             continue
         span = value.span(value.lastindex)
-        if value.lastindex == 3:  # a bare name: a constant known by now, or itself a value
-            span = constants.get(value[3], span)
+        if value["constant"]:  # a bare name: a constant known by now, or itself a value
+            span = constants.get(value["constant"], span)
+        elif text[at - 1] in "\"'":
+            while more := MORE.match(text, at):  # strings joined by plus signs are one literal
+                span, at = (span[0], more.end(more.lastindex)), more.end()
+        if name in ATTRIBUTES:
+            named, named_end = text[slice(*span)], at
+        elif name == "value" and named and operator.start() - named_end < 20:
+            name = named  # as in key="name" value="literal"
         constants[name] = span
         yield name, *span
 
@@ -96,8 +113,10 @@ def score(name: str, literal: str) -> float:
     """Sensitivity of the name's parts, times how much the literal looks like a credential (0 to about 1.5)."""
     parts = [p.lower() for p in NAME_PART.findall(name)]
     sensitive = min(1.5, sum(SENSITIVE.get(p, 0) for p in parts))
-    if sensitive < 0.7 or len(literal) < 8 or HARMLESS.search(literal) or " " in literal:
+    if sensitive < 0.7 or len(literal) < 8 or HARMLESS.search(literal):
         return 0.0
+    if " " in literal:
+        return float(not PASSPHRASE_NAMES.isdisjoint(parts) and PASSPHRASE.fullmatch(literal) is not None)
     counts = Counter(literal)
     bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
     kinds = sum(any(map(test, literal)) for test in (str.isdigit, str.islower, str.isupper, lambda c: not c.isalnum()))
@@ -108,10 +127,13 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
     """All spans of one text in order of start, then kind; a named literal inside another span isn't repeated."""
     found = base_spans(text)
     if "=" in text or ":" in text:
-        seen = {(a, b) for a, b, _ in found}
+        base = sorted((a, b) for a, b, _ in found)
+        reach = list(itertools.accumulate((b for _, b in base), max))
+        seen = set()
         for name, start, end in literals(text):
-            covered = any(a <= start and end <= b for a, b in seen)
-            if not covered and score(name, text[start:end]) >= ENOUGH:
+            before = bisect.bisect_right(base, (start, len(text)))
+            covered = (start, end) in seen or before and reach[before - 1] >= end
+            if not covered and score(name, JOINT.sub("", text[start:end])) >= ENOUGH:
                 seen.add((start, end))
                 found.append((start, end, "named"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))

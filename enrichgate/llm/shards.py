@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from enrichgate.session import work_folder
 
 ROWS_PER_BLOCK = 200_000
+# Spark adds the partition's number to a seed, so seeds closer than that would repeat each other's draws.
+SEED_STEP = 1 << 40
 
 
 def communication_matrix(partitions: list[int], shards: int, seed: int) -> np.ndarray:
@@ -61,7 +63,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 20) -> Dat
     spark = rows.sparkSession
     folder = work_folder(spark, "shards")
     rows = rows.drop("shard", "slot")
-    drawn = rows.withColumns({"_part": F.spark_partition_id(), "_deal": F.rand(seed), "_place": F.rand(seed + 1)})
+    drawn = rows.withColumns({"_part": F.spark_partition_id(), "_deal": F.rand(seed), "_place": F.rand(seed + SEED_STEP)})
     drawn.write.parquet(folder)
     drawn = spark.read.schema(drawn.schema).parquet(folder)
 

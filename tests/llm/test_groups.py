@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from enrichgate.llm import decontaminate, near_duplicates, repeats, revisits, shards, topk
 from enrichgate.llm.words import WORD, WordHashes, shingles
@@ -102,6 +103,16 @@ def test_shards(spark):
     assert shards.shuffle_into_shards(rows.limit(0), 8).count() == 0
 
 
+def test_a_place_says_nothing_about_shards_of_the_next_partition(spark):
+    rows = spark.range(16_000, numPartitions=4).withColumn("part", F.spark_partition_id())
+    got = shards.shuffle_into_shards(rows, 8).toPandas().sort_values("id")
+    got["eighth"] = got["slot"] * 8 // 2000
+    part = [got[got["part"] == k] for k in range(4)]
+    for a, b in zip(part, part[1:], strict=False):
+        same = (a["eighth"].to_numpy() == b["shard"].to_numpy()).mean()
+        assert abs(same - 1 / 8) < 0.03
+
+
 def test_hypergeometric_draws_follow_their_law_at_every_size():
     draw, n = np.random.default_rng(4), 20_000
     for good, bad, taken in ((3, 4, 5), (20, 80, 30), (2 * 10**8, 98 * 10**8, 1), (10**11, 9 * 10**11, 10**6), (5, 0, 3), (7, 2, 9)):

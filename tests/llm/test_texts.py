@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -74,6 +75,28 @@ def test_literals_after_types_and_blanks(before):
     assert key not in secrets.redact(text)
 
 
+@pytest.mark.parametrize("text", [
+    'db_pwd = f"{}"', "db_pwd = rb'{}'", 'db_pwd = """{}"""', "db_pwd: '{}'", '<add key="db_pwd" value="{}"/>', "<prop name='dbPwd' value='{}'>",
+])
+def test_literals_in_many_forms(text):
+    key = "q8Zr!mP3-xW7"  # made up for the test
+    assert [text.format(key)[a:b] for a, b, _ in secrets.secret_spans(text.format(key))] == [key]
+
+
+def test_joined_strings_and_passphrases():
+    """All made up for the test."""
+    assert secrets.redact('db_pwd = "q8Zr!" + "mP3-xW7"\n') == 'db_pwd = "[secret]"\n'
+    assert "horse" not in secrets.redact('password = "correct horse battery staple"')
+    assert "horse" in secrets.redact('title = "correct horse battery staple"')
+
+
+@pytest.mark.parametrize("part", ["a:b(c) ", "db_pwd='x", 'a="b ', "a:b|", "a=b(c=", 'db_pwd="q8Zr!mP3-xW7" ', "password=abcdef1 db_pwd: 'q8Zr!mP3-xW8' ", "a:(", '"""', 'x="""y '])
+def test_secrets_of_one_long_line_take_seconds(part):
+    began = time.process_time()
+    secrets.redact(part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 10
+
+
 def test_bare_values_with_an_equals_sign_are_no_types():
     text = "db_pwd: q8ZrmP3xW7=kD93\n"  # made up for the test
     assert [text[a:b] for a, b, _ in secrets.secret_spans(text)] == ["q8ZrmP3xW7=kD93"]
