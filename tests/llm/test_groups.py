@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -140,6 +141,46 @@ def test_leaked_questions(spark):
     assert decontaminate.leaked_questions(docs, asked.limit(0)).count() == 0
 
 
+def test_questions_with_longer_names_and_tables_of_numbers(spark):
+    question = "A train leaves Chicago at 9 and reaches New York 14 hours later, so how fast does it go if Chicago is 790 miles away?"
+    moved = question.replace("Chicago", "Los Angeles").replace("New York", "Boston")
+    table = " ".join(map(str, range(100_000)))
+    docs = spark.createDataFrame([(1, moved), (2, moved.replace("if Los Angeles", "if San Diego")), (3, table), (4, f"{table} {question}")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, question), (2, "Add up 5 3 8 1 9 2 7 7 4 6 0 8 3 5 and tell what you get in all")], "item_id long, text string")
+    began = time.monotonic()
+    assert {(r.doc_id, r.item_id) for r in decontaminate.leaked_questions(docs, asked).collect()} == {(1, 1), (4, 1)}
+    assert time.monotonic() - began < 30
+
+
+def test_leaks_against_brute_force(spark):
+    """Questions hidden in other words with some words changed, against a comparison at every shift."""
+    draw = random.Random(9)
+    words = ["red", "fox", "sees", "seven", "old", "boats", "near", "town", "Ann", "Bob", "3", "12", "miles"]
+    asked = [draw.choices(words, k=16) for _ in range(12)]
+    texts = []
+    for k in range(60):
+        own = list(asked[k % 12])
+        for _ in range(draw.randint(0, 3)):
+            own[draw.randrange(16)] = draw.choice(words)
+        texts.append(draw.choices(words[:8], k=draw.randint(0, 9)) + own + draw.choices(words[:8], k=5))
+
+    def longest(text: list[str], question: list[str]) -> int:
+        best = 0
+        for shift in range(-16, len(text)):
+            n = 0
+            for k, word in enumerate(question):
+                n = n + 1 if 0 <= k + shift < len(text) and text[k + shift].lower() == word.lower() else 0
+                best = max(best, n)
+        return best
+
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(k, " ".join(q)) for k, q in enumerate(asked)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r for r in decontaminate.leaked_questions(docs, items).collect()}
+    verbatim = {(d, q) for d, t in enumerate(texts) for q, w in enumerate(asked) if longest(t, w) >= 12}
+    assert len(verbatim) > 10 and verbatim <= set(got)
+    assert all(got[pair].n_changed > 0 for pair in set(got) - verbatim)
+
+
 def test_revisits(spark):
     full, again = {"ETag": '"a"', "X": "1", "Date": "d0"}, {"etag": 'W/"a"', "x": "2", "date": "d1", "DATE": "d2"}
     rows = [
