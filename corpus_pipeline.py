@@ -21,17 +21,29 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(score(docs["text"]) >= quality.GOOD)
 
 
+def named(docs: DataFrame) -> DataFrame:
+    """The documents with ``key``: their id, or for a null id one from the text, above all usual ids."""
+    own = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    return docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), own))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of near duplicates the document with the least id; a repeated id stays once, null ids all stay."""
-    others = near_duplicates.near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    known = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return known.select(docs.columns).union(docs.where("doc_id is null"))
+    """Of each class of near duplicates the document with the least id.
+
+    Rows that repeat both id and text stay once.  Documents without an id are compared like all others.
+    """
+    rows = named(docs)
+    classes = near_duplicates.near_duplicates(rows.select(F.col("key").alias("doc_id"), "text"))
+    others = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("key"))
+    kept = rows.join(others, "key", "left_anti").withColumn("text_hash", F.xxhash64("text"))
+    return kept.dropDuplicates(["key", "text_hash"]).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no question of the benchmark in ``folder``."""
-    leaks = decontaminate.leaked_questions(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = named(docs)
+    leaks = decontaminate.leaked_questions(rows.select(F.col("key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
