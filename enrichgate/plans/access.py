@@ -227,7 +227,7 @@ def role_grant_usage(spark: SparkSession, folder: str, key: str = DEFAULT_SIGNIN
         )
     )
     grants = A.grant_table(read_table(spark, folder, "role_grants")).drop("__granted")
-    out = grants.join(F.broadcast(used), ["operation", "permissions"], "left")
+    out = grants.join(used, ["operation", "permissions"], "left")
     return out.select(
         "operation",
         "permissions",
