@@ -43,10 +43,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The Parquet table at ``path``, or no rows while there is none."""
+def read_if_written(spark: SparkSession, path: str, schema, **options: str) -> DataFrame:
+    """The Parquet table at ``path``, read with Spark's ``options``, or no rows while there is none."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**options).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
