@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichgate.functions.keys import coerce_login
-from enrichgate.operators.enrich import MATCHED, enrich_left_join, enrichment_status
+from enrichgate.operators.enrich import enrich_left_join, enrichment_status
 from enrichgate.operators.ordering import index_in_order
 from enrichgate.sources.shards import configured_shards
 from enrichgate.session import work_folder
