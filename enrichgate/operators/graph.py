@@ -8,6 +8,9 @@ edges needs no task of its own.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +53,43 @@ def connected_components(edges: DataFrame, node: str, value: str) -> DataFrame:
     nodes = links.select(F.col("a").alias("node")).distinct()
     labels = nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     return labels.withColumnRenamed("node", node)
+
+
+def core_of_frame(links: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The links of a frame of two columns that are left once no end has fewer than ``k``; time is linear in the links."""
+    left, right = (pd.factorize(links[c])[0] for c in links.columns)
+    ends = list(zip(left.tolist(), (~right).tolist(), strict=True))  # left ends count up from 0, right ones down from -1
+    near = defaultdict(list)
+    for a, b in ends:
+        near[a].append(b)
+        near[b].append(a)
+    degree = {node: len(others) for node, others in near.items()}
+    removed = [node for node, n in degree.items() if n < k]
+    for node in removed:  # grows while it is read
+        for other in near[node]:
+            degree[other] -= 1
+            if degree[other] == k - 1:
+                removed.append(other)
+    gone = set(removed)
+    return links[[a not in gone and b not in gone for a, b in ends]]
+
+
+def core_links(links: DataFrame, k: int, task_links: int = 1_000_000) -> DataFrame:
+    """The distinct links between two kinds of nodes, one in each column, that are left once no node has fewer than ``k``.
+
+    Every round removes the nodes with fewer links and is checkpointed.  A long chain loses only its ends in a round, so
+    as soon as no more than ``task_links`` links are left, one task removes the rest.  Nulls link nothing.
+    """
+    checkpoint_root(links.sparkSession)
+    ends, schema = links.columns, links.schema
+    links = links.dropna().distinct().checkpoint()
+    n, before = links.count(), None
+    while n > task_links and n != before:
+        for end in ends:
+            enough = links.groupBy(end).count().where(F.col("count") >= k).select(end)
+            links = links.join(enough, end, "left_semi").select(ends)
+        links = links.checkpoint()
+        n, before = links.count(), n
+    if n > task_links:
+        return links
+    return links.groupBy().applyInPandas(lambda frame: core_of_frame(frame, k), schema).checkpoint()

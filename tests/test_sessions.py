@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from enrichgate.functions.bcrypt import hash_password
 from enrichgate.functions.tokens import sign_token
+from enrichgate.operators.graph import core_links
 from enrichgate.plans import sessions
 
 START = dt.datetime(2026, 3, 1, 22)
@@ -82,3 +84,34 @@ def test_access_review_names_the_smallest_role(spark):
     assert {r.username: tuple(r)[3:] for r in got} == {
         "ann": (START, START, 1, ["lookup"], "basic"), "bob": (None, START, 0, ["export", "lookup"], "admin"), "eve": (None, START, 0, [], None),
     }
+
+
+def plain_core(links: set, k: int) -> set:
+    while True:
+        few = {(side, n) for side in (0, 1) for n in {x[side] for x in links} if sum(x[side] == n for x in links) < k}
+        left = {x for x in links if (0, x[0]) not in few and (1, x[1]) not in few}
+        if left == links:
+            return left
+        links = left
+
+
+@pytest.mark.parametrize("task_links", [0, 30, 10**6])
+def test_core_of_links_equals_repeated_removal(spark, task_links):
+    draw = random.Random(8)
+    links = {(f"u{draw.randint(0, 30)}", f"a{draw.randint(0, 30)}") for _ in range(75)}
+    rows = [*links, *list(links)[:9], (None, "a1"), ("u1", None)]
+    for k in (1, 2, 3):
+        got = core_links(spark.createDataFrame(rows, "username string, client_ip string"), k, task_links).collect()
+        assert len(got) == len(set(got)) and {tuple(r) for r in got} == plain_core(links, k)
+
+
+def test_groups_sharing_credentials(spark):
+    """Made-up sign-ins: two groups of two users; one more user and one more address hang on to a group by a single link."""
+    hashed = hash_password("pw", 4)
+    links = [("Bo", 1), ("Bo", 2), ("al", 1), ("al", 2), ("al", 3), ("al", 4), ("cy", 4), ("di", 5), ("di", 6), (" di", 5), (" di", 6), ("al", 5)]
+    attempts = [(k, START, user, "pw", f"10.0.0.{ip}") for k, (user, ip) in enumerate(links[:-1])]
+    attempts.append((99, START, "al", "wrong", "10.0.0.5"))  # a failed attempt links nothing
+    users = spark.createDataFrame([(u, hashed) for u in sorted({u for u, _ in links})], "username string, hashed_password string")
+    got = sessions.shared_credential_groups_of(spark.createDataFrame(attempts, ATTEMPTS), users)
+    assert sorted(map(tuple, got.collect())) == [(" di", " di", 2, 2, 2), ("Bo", "Bo", 2, 2, 2), ("al", "Bo", 2, 2, 2), ("di", " di", 2, 2, 2)]
+    assert sessions.shared_credential_groups_of(spark.createDataFrame(attempts[:3], ATTEMPTS), users).count() == 0
