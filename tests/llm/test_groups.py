@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import time
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -29,6 +31,26 @@ def test_top_inner_products(spark):
     assert topk.top_inner_products(table.where("id = 0"), table.where("id < 3")).count() == 2
 
 
+def test_top_inner_products_of_large_vectors(spark):
+    """Components from tiny to the largest of single precision; sums may cancel out or pass 64 bits."""
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(120, 6)) * 10.0 ** draw.integers(-2, 14, size=(120, 1))
+    vectors[50] = [1e17, -1e17, 0, 0, 0, 3]
+    vectors[51:54] = [[1e17, 1e17, 0, 0, 0, 2], [3e38, 0, 0, 0, 0, 1], [0, 0, -3e38, 1, 0, 0]]
+    whole = [[math.floor(Fraction(x) * 256) for x in v] for v in vectors.tolist()]
+    want = []
+    for q in range(0, 120, 10):
+        scores = {c: sum(a * b for a, b in zip(whole[q], whole[c], strict=True)) for c in range(120) if c != q}
+        fitting = {c: min(max(s, -(2**63)), 2**63 - 1) for c, s in scores.items()}
+        want += [(q, rank, c, fitting[c]) for rank, c in enumerate(sorted(fitting, key=lambda c: (-fitting[c], c))[:5], 1)]
+    rows = [(k, v) for k, v in enumerate(vectors.tolist())]
+    table = topk.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, topk.top_inner_products(table.where("id % 10 = 0"), table).collect())) == want
+    a, b = np.array(whole[50:54], dtype=float), np.array(whole, dtype=float)
+    exact = [[min(max(sum(int(x) * int(y) for x, y in zip(u, v, strict=True)), -(2**63)), 2**63 - 1) for v in b] for u in a]
+    assert topk.exact_products(a, b).tolist() == exact
+
+
 def test_near_duplicates(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)  # so that groups are cut into blocks
     draw = random.Random(4)
