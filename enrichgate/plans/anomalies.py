@@ -15,5 +15,5 @@ def signin_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def access_anomaly_scores(spark: SparkSession, folder: str, key: str = DEFAULT_SIGNING_KEY) -> DataFrame:
-    """Score each authenticated caller's day of requests against the caller's other days."""
+    """Score each authenticated caller's day of requests against the caller's earlier days."""
     return caller_day_scores(decided_requests(spark, folder, key))

@@ -79,14 +79,18 @@ def update_history(accounts: DataFrame, changes: DataFrame, path: str, buckets:
 
     written = {r.bucket for r in read_if_written(spark, f"{path}/periods", "bucket int").distinct().collect()}
     due = {r.bucket for r in fresh.select("bucket").distinct().collect()} | set(range(buckets)) - written
-    feed = known.where(F.col("bucket").isin(due)).union(fresh)
-    periods = account_periods(accounts.where(bucket.isin(due)), feed.drop("bucket"))
-    # Rebalancing gives each bucket few files and splits a bucket that holds a busy account.
-    periods.withColumn("bucket", bucket).hint("rebalance", "bucket").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("bucket").parquet(f"{path}/periods")
-    fresh.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{path}/changes")
-    return spark.read.schema(periods.schema).parquet(f"{path}/periods").select(periods.columns)
+    if due:
+        feed = known.where(F.col("bucket").isin(due)).union(fresh)
+        periods = account_periods(accounts.where(bucket.isin(due)), feed.drop("bucket"))
+        # Rebalancing gives each bucket few files and splits a bucket that holds a busy account.
+        periods.withColumn("bucket", bucket).hint("rebalance", "bucket").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("bucket").parquet(f"{path}/periods")
+        fresh.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{path}/changes")
+    version, at = changes.schema["version"].dataType, changes.schema["changed_at"].dataType
+    schema = T.StructType([accounts.schema[c] for c in ACCOUNT_COLUMNS])
+    schema = schema.add("from_version", version).add("to_version", version).add("valid_from", at).add("valid_to", at)
+    return spark.read.schema(schema).parquet(f"{path}/periods").select(schema.fieldNames())
 
 
 def account_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

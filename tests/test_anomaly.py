@@ -87,3 +87,26 @@ def test_an_operation_is_new_on_its_first_day_only(spark):
     rows = [(d, base + dt.timedelta(days=d), "carol", "export_all" if d >= 3 else "read_me", "ok", "10.0.0.1") for d in range(6)]
     df = spark.createDataFrame(rows, "request_id bigint, ts timestamp_ntz, username string, operation string, status string, client_ip string")
     assert {r["day"].day: r["new_operations"] for r in caller_day_scores(df).collect()} == {1: 0, 2: 0, 3: 0, 4: 1, 5: 0, 6: 0}
+
+
+def test_a_rate_far_above_earlier_ones_is_enough(spark):
+    """Made-up attacks: on a first day from one address, and from a new address for each attempt; a busy service isn't one."""
+    base = dt.datetime(2026, 3, 1, 9)
+    first_day = [(k, base + dt.timedelta(seconds=k // 4), "ann", "guess", "10.9.9.9") for k in range(1000)]
+    spread = [(2000 + k, base + dt.timedelta(days=3, seconds=k // 4), "bob", "guess", f"10.9.{k // 250}.{k % 250}") for k in range(1000)]
+    usual = [(4000 + k, base + dt.timedelta(days=k // 400, seconds=k % 400), "svc", "pw", "10.0.0.1") for k in range(2000)]
+    usual += [(9000 + k, base + dt.timedelta(days=k), "bob", "pw", "10.0.0.2") for k in range(3)]
+    df = spark.createDataFrame(first_day + spread + usual, "attempt_id bigint, ts timestamp_ntz, username string, password string, client_ip string")
+    flagged = {r["attempt_id"] for r in signin_scores(df).where("flagged").collect()}
+    # The service has no earlier day to compare with on its first one.
+    assert {k for k in flagged if not 4000 <= k < 4400} == {r[0] for r in first_day + spread}
+
+
+def test_volume_alone_is_flagged_against_earlier_days_only(spark):
+    base = dt.datetime(2026, 3, 1, 1)
+    counts = {0: 5, 1: 6, 2: 5, 3: 3000, 4: 5}
+    rows = [(d * 10_000 + k, base + dt.timedelta(days=d, seconds=k), "carol", "read_me", "ok", "10.0.0.1") for d, n in counts.items() for k in range(n)]
+    df = spark.createDataFrame(rows, "request_id bigint, ts timestamp_ntz, username string, operation string, status string, client_ip string")
+    got = {r["day"].day - 1: r for r in caller_day_scores(df).collect()}
+    assert [d for d in sorted(got) if got[d]["flagged"]] == [3]
+    assert math.isclose(got[2]["baseline_mean"], 5.5) and got[1]["baseline_mean"] is None and got[4]["days_active"] == 5
