@@ -125,7 +125,8 @@ def run_bytes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["lead", "doc", "tag", "low", "bytes"])
 
 
-PLACE = np.dtype([("print", "<u8"), ("doc", "<i8"), ("tag", "<i4"), ("low", "<i4")])
+# Windows count as equal if both fingerprints are: of all their bytes, and the least of their leading strings.
+PLACE = np.dtype([("print", "<u8"), ("lead", "<i8"), ("doc", "<i8"), ("tag", "<i4"), ("low", "<i4")])
 
 
 def compare_windows(frames: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
@@ -140,7 +141,8 @@ def compare_windows(frames: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd
         at = (np.cumsum(sizes) - sizes)[row] + nth
         windows = np.empty(len(row), PLACE)
         windows["print"], windows["doc"], windows["tag"], windows["low"] = prints.of(at, at + LENGTH), doc[row], tag[row], low[row] + nth
-        order = np.argsort(windows["print"], kind="stable")  # the rows are in order of place already
+        windows["lead"] = lead[row]
+        order = np.argsort(windows["print"], kind="stable")  # the rows are in order of lead and place already
         later = repeated(windows, order)
 
         again = np.flatnonzero(later)
@@ -159,8 +161,8 @@ def compare_windows(frames: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd
 
 
 def repeated(windows: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Which windows have an equal one at an earlier place; ``order`` sorts them by fingerprint, then place."""
-    new = starts(windows["print"][order])
+    """Which windows have an equal one at an earlier place; ``order`` sorts them by fingerprints, then place."""
+    new = starts(windows["print"][order], windows["lead"][order])
     first = np.empty(len(windows), np.int64)
     first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(windows)), 0))]
     return np.logical_or.reduce([windows[n] != windows[n][first] for n in ("doc", "tag", "low")])
@@ -169,7 +171,7 @@ def repeated(windows: np.ndarray, order: np.ndarray) -> np.ndarray:
 def compare_buckets(packed: pd.DataFrame) -> pd.DataFrame:
     """The repeated windows of one bucket."""
     windows = np.frombuffer(b"".join(packed["windows"]), PLACE)
-    later = windows[repeated(windows, np.lexsort([windows[n] for n in ("low", "tag", "doc", "print")]))]
+    later = windows[repeated(windows, np.lexsort([windows[n] for n in ("low", "tag", "doc", "lead", "print")]))]
     return pd.DataFrame({n: later[n] for n in ("doc", "tag", "low")}).assign(high=later["low"])
 
 

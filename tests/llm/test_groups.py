@@ -8,6 +8,7 @@ import time
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from enrichgate.llm import decontaminate, near_duplicates, repeats, revisits, shards, topk
@@ -108,6 +109,12 @@ def test_repeats(spark):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_windows_need_both_fingerprints_to_be_equal():
+    rows = [(5, 1, 10, 0, 0), (5, 1, 11, 0, 0), (5, 2, 12, 0, 0), (5, 2, 13, 0, 7), (6, 2, 14, 0, 0)]
+    packed = pd.DataFrame({"windows": [np.array(part, repeats.PLACE).tobytes() for part in (rows[:3], rows[3:])]})
+    assert repeats.compare_buckets(packed)["doc"].tolist() == [11, 13]
+
+
 def test_repeated_rows_keep_their_text(spark):
     text = "".join(random.Random(9).choices("abcdef ", k=300))
     docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
