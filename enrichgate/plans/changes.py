@@ -56,6 +56,15 @@ def outdated_exports(requests: DataFrame, changes: DataFrame, exports: DataFrame
     return newest.join(known, "source_file").where("account_version > exported").drop("exported")
 
 
+def write_exports(rows: DataFrame, path: str) -> None:
+    """Write each key file's rows under its name and ``account_version``, in place of what that export held before.
+
+    The rows of a key file meet in one task, or a few when they are many, so that each export is few files.
+    """
+    named = rows.withColumns({"file": F.col("source_file"), "version": F.col("account_version")}).hint("rebalance", "file")
+    named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file", "version").parquet(path)
+
+
 def upload_reprocessing(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Enrich again every exported key file whose accounts changed since, each row with the new ``account_version``.
 
@@ -75,9 +84,7 @@ def upload_reprocessing(spark: SparkSession, folder: str, out: str | None = None
     rows = enrich(keys.join(due, "source_file", "left_semi"), accounts, shards).join(due, "source_file")
     rows.select(*ENRICHED_COLUMNS, "status", "account_version").write.mode("overwrite").parquet(f"{out}/last")
     rows = spark.read.parquet(f"{out}/last")
-    rows.withColumns({"file": F.col("source_file"), "version": F.col("account_version")}).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("file", "version").parquet(f"{out}/rows")
+    write_exports(rows, f"{out}/rows")
     due.write.mode("append").parquet(f"{out}/exports")
     return rows
 

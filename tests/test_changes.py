@@ -22,6 +22,14 @@ def test_second_run_exports_nothing(spark, small_folder):
     assert changes.upload_reprocessing(spark, small_folder, out).count() == 0
 
 
+def test_an_export_is_one_file(spark, tmp_path):
+    rows = spark.range(4000).repartition(8).selectExpr("id", "concat('f', id % 5) AS source_file", "id % 5 + 7 AS account_version")
+    for _ in range(2):
+        changes.write_exports(rows, f"{tmp_path}/rows")
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 4000
+    assert len(list(tmp_path.glob("rows/*/*/*.parquet"))) == 5
+
+
 @pytest.mark.parametrize("folder", ["small_folder", "odd_folder"])
 def test_exports_are_rebuilt_as_of_their_version(spark, folder, request):
     folder = request.getfixturevalue(folder)
