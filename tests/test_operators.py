@@ -11,6 +11,7 @@ import hashlib
 import hmac
 import json
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from enrichgate.operators.joins import skew_safe_left_join
 from enrichgate.operators.ordering import index_in_order
 from enrichgate.operators.sketches import heavy_hitters
 from enrichgate.operators.unique import accepted_inserts
+from enrichgate.plans.keylists import suggest_keys
 from tests.conftest import row_bag
 
 
@@ -181,3 +183,14 @@ def test_heavy_hitters_find_every_heavy_key(spark):
     for k, share in exact.items():
         assert abs(got[k] - share) <= 0.0005 + 1e-12
 
+
+
+def test_similar_logins_are_suggested_once_without_a_shuffle_of_all_pairs(spark):
+    keys = spark.createDataFrame([("s1", 1112), ("s1", 1112), ("s1", 77), ("s1", 500)], "server string, login long")
+    accounts = spark.createDataFrame([("s1", 111), ("s1", 1121), ("s1", 777), ("s2", 500), ("s1", 501)], "server string, login long")
+    aliases = spark.createDataFrame([("one", "s1"), ("two", "s2")], "alias string, server string")
+    found = suggest_keys(keys, accounts, aliases)
+    got = {r["login"]: (r["n_requests"], r["kind"], r["n_candidates"], r["suggested_login"]) for r in found.collect()}
+    assert got == {1112: (2, "typo", 2, None), 77: (1, "typo", 1, 777), 500: (1, "other_shard", 1, 500)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[[^\]]*candidate#", plan)
