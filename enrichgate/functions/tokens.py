@@ -213,12 +213,15 @@ def with_token_checks(df: DataFrame, token_col: str, at_col: str, key: str | byt
             f"{p}sub_ok": ok(c("sub_type") == "STRING"),
         }
     )
+    # Always true, but not deterministic to the optimizer: a filter on the checks stays above this projection, and isn't
+    # pushed below it with a copy of the decoding and the signature for each claim it reads.
+    kept = F.spark_partition_id() >= 0
     staged = staged.withColumns(
         {
             f"{p}signed": c("three") & c("encoded") & header.isNotNull() & c("alg_ok") & c("sig_ok")
             & payload.isNotNull(),
             f"{p}exp_ok": c("exp_type").isNull() | (c("exp_numeric") & ok(c("exp_value") >= at)),
-            f"{p}sub": F.when(c("sub_ok"), c("sub_text")),
+            f"{p}sub": F.when(c("sub_ok") & kept, c("sub_text")),
             f"{p}exp": F.when(c("exp_numeric"), c("exp_long")),
         }
     )

@@ -70,6 +70,13 @@ def test_sign_token_matches_hmac(spark):
     assert got == [_python_token(s, e, key) for s, e in subs]
 
 
+def test_a_filter_on_token_checks_repeats_no_signature(spark):
+    df = spark.range(1).select(F.col("id").alias("at"), F.col("id").cast("string").alias("token"))
+    checked = tokens.with_token_checks(df, "token", "at", "made-up-key").where("tok_reason is null and tok_signed")
+    plan = checked.select("tok_sub")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sha2(") == 2  # the two hashes of one signature
+
+
 def test_token_checks_reject_bad_tokens(spark):
     # Tokens below are made up for the test; some are corrupted on purpose.
     key = "made-up-test-key"
