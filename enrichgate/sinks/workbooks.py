@@ -1,9 +1,9 @@
 """Workbook export: one .xlsx per key file, encoded on the executors.
 
 Rows are grouped per (file, sheet), at most 1,048,575 data rows each, so
-every encoding task holds a bounded number of rows; sheets are then put
-together into one workbook per file.  Text is written as inline strings,
-never as formulas.
+every encoding task holds a bounded number of rows.  A file's only sheet
+becomes its workbook at once; several sheets are put together afterwards.
+Text is written as inline strings, never as formulas.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichgate.functions.xlsx import SHEET_ROWS, sheet_xml, workbook
-from enrichgate.session import ship_package
+from enrichgate.session import ship_package, work_folder
 
 DATA_ROWS_PER_SHEET = SHEET_ROWS - 1
 
@@ -48,10 +48,13 @@ def export_workbooks(
     """One row per group: ``source_file, file_name, n_rows, content`` (.xlsx bytes).
 
     The first sheet column holds ``index_col`` under an empty header cell,
-    followed by ``columns``; rows are in ``index_col`` order.  Without ``columns`` each group has those of the
-    JSON objects in its column ``record``.
+    followed by ``columns``; rows are in ``index_col`` order, which numbers each group from 0 without gaps.  Without
+    ``columns`` each group has those of the JSON objects in its column ``record``.
+
+    The workbooks are kept in the session's shared work folder, so using the result more than once encodes them once.
     """
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
     # pandas would turn whole numbers beside nulls into floats, which can't hold them all.
     kinds = dict(rows.dtypes)
     chosen = ["record"] if columns is None else [c for c in columns if c != group_col]
@@ -65,12 +68,17 @@ def export_workbooks(
         else:
             header, values = [None, *columns], zip(*(pdf[c] for c in columns))
         body = [[int(k), *map(_plain, v)] for k, v in zip(pdf[index_col], values)]
+        name, sheet_no, sheet = pdf[group_col].iloc[0], int(pdf["sheet_no"].iloc[0]), sheet_xml(header, body)
+        # No sheet follows a first one that isn't full.
+        only = sheet_no == 0 and len(pdf) < DATA_ROWS_PER_SHEET
         return pd.DataFrame(
             {
-                group_col: [pdf[group_col].iloc[0]],
-                "sheet_no": [int(pdf["sheet_no"].iloc[0])],
+                group_col: [name],
+                "sheet_no": [sheet_no],
+                "file_name": [workbook_name(name)],
                 "n_rows": [len(pdf)],
-                "sheet": [sheet_xml(header, body)],
+                "sheet": [None if only else sheet],
+                "content": [workbook([sheet]) if only else None],
             }
         )
 
@@ -78,24 +86,31 @@ def export_workbooks(
         rows.select(group_col, index_col, *whole)
         .withColumn("sheet_no", F.floor(F.col(index_col) / F.lit(DATA_ROWS_PER_SHEET)))
         .groupBy(group_col, "sheet_no")
-        .applyInPandas(encode_sheet, f"{group_col} string, sheet_no bigint, n_rows bigint, sheet binary")
+        .applyInPandas(
+            encode_sheet,
+            f"{group_col} string, sheet_no bigint, file_name string, n_rows bigint, sheet binary, content binary",
+        )
     )
+    folder = work_folder(spark, "sheets")
+    sheets.write.parquet(f"{folder}/sheets")
+    sheets = spark.read.parquet(f"{folder}/sheets")
 
     def assemble(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("sheet_no")
-        name = pdf[group_col].iloc[0]
         return pd.DataFrame(
             {
-                group_col: [name],
-                "file_name": [workbook_name(name)],
+                group_col: [pdf[group_col].iloc[0]],
+                "file_name": [pdf["file_name"].iloc[0]],
                 "n_rows": [int(pdf["n_rows"].sum())],
                 "content": [workbook([bytes(s) for s in pdf["sheet"]])],
             }
         )
 
-    return sheets.groupBy(group_col).applyInPandas(
-        assemble, f"{group_col} string, file_name string, n_rows bigint, content binary"
-    )
+    book = f"{group_col} string, file_name string, n_rows bigint, content binary"
+    several = sheets.where("sheet is not null").drop("content").groupBy(group_col).applyInPandas(assemble, book)
+    several.write.parquet(f"{folder}/several")
+    whole = sheets.where("sheet is null").select(group_col, "file_name", "n_rows", "content")
+    return whole.unionByName(spark.read.schema(book).parquet(f"{folder}/several"))
 
 
 def write_files(files: DataFrame, folder: str, *, name_col: str = "file_name", content_col: str = "content") -> int:

@@ -97,3 +97,25 @@ def test_workbook_export_round_trips(spark):
     b = list(xlsx_records(bytes(books["in/b.csv"]["content"]), ["server", "login", "note", "balance"]))
     assert b == [(1, [None, "7", None, "-3"])]
     assert books["in/a.csv"]["n_rows"] == 2
+
+
+def test_only_workbooks_of_several_sheets_are_put_together_afterwards(spark, monkeypatch):
+    import io
+    import zipfile
+
+    from enrichgate.sinks import workbooks
+
+    monkeypatch.setattr(workbooks, "DATA_ROWS_PER_SHEET", 3)
+    sizes = {"a": 2, "b": 3, "c": 7}
+    rows = [(name, i, f"{name}{i}") for name, n in sizes.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "source_file string, row_index bigint, note string")
+    books = workbooks.export_workbooks(df, ["note"])
+    assert "Exchange" not in books._jdf.queryExecution().toString()  # encoded and put together once, whatever reads them
+    got = {r["source_file"]: r for r in books.collect()}
+    assert {name: r["n_rows"] for name, r in got.items()} == sizes
+    for name, n_sheets in (("a", 1), ("b", 1), ("c", 3)):
+        book = zipfile.ZipFile(io.BytesIO(bytes(got[name]["content"])))
+        sheets = [book.read(n).decode() for n in sorted(book.namelist()) if n.startswith("xl/worksheets/")]
+        assert len(sheets) == n_sheets
+        at = ["".join(sheets).index(f">{name}{i}<") for i in range(sizes[name])]
+        assert at == sorted(at)
